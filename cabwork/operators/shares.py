@@ -21,7 +21,8 @@ def with_share(df: DataFrame, count_col: str, by: list[str] | None = None,
     else:
         totals = df.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
         out = df.withColumn("_one", F.lit(1)).join(F.broadcast(totals), on="_one").drop("_one")
-    return out.withColumn(share_col, F.col(count_col) / F.col("_total")).drop("_total")
+    return out.select(*[F.col(c) for c in df.columns],
+                      (F.col(count_col) / F.col("_total")).alias(share_col))
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
