@@ -88,3 +88,21 @@ def period_text(month_date: str | Column, fmt: str = "yyyy-MM") -> Column:
     ``fmt`` is a Spark datetime pattern such as 'yyyy-MM', 'yyyy_MM' or 'yyyy'.
     """
     return F.date_format(_col(month_date), fmt)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_as_instant(c: str | Column) -> Column:
+    """The instant whose UTC wall clock equals a timestamp_ntz value.
+
+    Streaming watermarks need zoned timestamps; going through epoch
+    microseconds keeps the mapping independent of the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_as_ntz(c: str | Column) -> Column:
+    """Inverse of :func:`ntz_as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
