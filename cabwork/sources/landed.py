@@ -158,8 +158,9 @@ def parse_service(lines: DataFrame, service: str, files: DataFrame | None = None
     accepted = accepted.select(
         "file_path", "year", "month", F.size("header").alias("_width"),
         *[F.array_position("header", c).cast("int").alias(f"_pos_{c}") for c, _ in columns])
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_path", "line_no", split_fields(strip_cr(F.col("line"))).alias("_fields"))
+    # the prefix filter reaches the Parquet scan, so other services' lines are skipped
+    data = lines.where((F.col("line_no") > 1) & F.col("file_path").startswith(f"landing/{service}/"))
+    data = data.select("file_path", "line_no", split_fields(strip_cr(F.col("line"))).alias("_fields"))
     joined = data.join(broadcast_if_small(accepted), on="file_path", how="inner")
     return _typed_fields(joined, columns)
 
