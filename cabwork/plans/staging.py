@@ -135,7 +135,7 @@ JOIN taxi_zones d ON d.LocationID = s.dropoff_locationid
 def write_fact_trips(facts: DataFrame, table: str = "fact_trips") -> DataFrame:
     """Write the facts as a table partitioned by pickup month; returns the fact rows."""
     replace_table(facts.withColumn("pickup_month", month_start("pickup_datetime")), table,
-                  ["pickup_month"])
+                  ["pickup_month"], rebalance=True)
     return facts.sparkSession.table(table).select(*facts.columns)
 
 

@@ -39,9 +39,18 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
 
 
-def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None = None) -> None:
-    """Replace a catalog table's schema and rows."""
+def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None = None,
+                  rebalance: bool = False) -> None:
+    """Replace a catalog table's schema and rows.
+
+    With ``rebalance`` the rows are first redistributed by the partition
+    columns (the ``REBALANCE`` hint): each partition value is written by few
+    tasks, so it gets few files, and adaptive execution splits a skewed
+    value into several right-sized files instead of one huge one.
+    """
     ensure_database(df.sparkSession, table)
+    if partition_cols and rebalance:
+        df = df.hint("rebalance", *partition_cols)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

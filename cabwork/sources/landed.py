@@ -165,39 +165,62 @@ def parse_service(lines: DataFrame, service: str, files: DataFrame | None = None
     return _typed_fields(joined, columns)
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def value_sql(text: str, dtype: str) -> str:
+    """SQL for the typed value of field text column ``text`` (NULL if it does not parse)."""
+    if dtype == "string":
+        return text
+    if dtype == "bigint":
+        return (f"CASE WHEN {text} RLIKE {sql_text(DECIMAL_TEXT)} "
+                f"THEN try_cast(round(try_cast({text} AS DECIMAL(38,18)), 0) AS BIGINT) END")
+    if dtype == "double":
+        return f"CASE WHEN {text} RLIKE {sql_text(DECIMAL_TEXT)} THEN try_cast({text} AS DOUBLE) END"
+    if dtype == "timestamp_ntz":
+        return f"CASE WHEN {text} RLIKE {sql_text(TIMESTAMP_TEXT)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    raise ValueError(f"no parse rule for type {dtype}")
+
+
 def _typed_fields(joined: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Type the fields of joined lines in stages.
 
     Each stage is its own projection over plain column references, so every
     field is extracted, unquoted, checked and cast exactly once; nesting the
-    helpers would repeat sub-expressions per use and overflow generated code.
+    expressions would repeat sub-expressions per use and overflow generated
+    code.  The stages are written as SQL expressions so the plan is built
+    in a few calls rather than one call per expression node.
     """
     keys = ["file_path", "line_no", "year", "month"]
-    idx = list(range(len(columns)))
-    stage = joined.select(*keys, F.size("_fields").alias("_n"), "_width",
-                          *[F.col(f"_pos_{c}") for c, _ in columns],
-                          *[F.try_element_at("_fields", F.col(f"_pos_{c}")).alias(f"_r{i}")
-                            for i, (c, _) in zip(idx, columns)])
+    pos = [f"`_pos_{c}`" for c, _ in columns]
     carry = keys + ["_n", "_width"] + [f"_pos_{c}" for c, _ in columns]
-    stage = stage.select(*carry, *[unquote(F.col(f"_r{i}")).alias(f"_u{i}") for i in idx])
-    stage = stage.select(*carry, *[null_token(F.col(f"_u{i}")).alias(f"_t{i}") for i in idx])
-    values = []
-    for i, (_, dtype) in zip(idx, columns):
-        values.append(parse_value(F.col(f"_t{i}"), dtype)[0].alias(f"_v{i}"))
-    stage = stage.select(*carry, *[F.col(f"_t{i}") for i in idx], *values)
-    width_ok = F.col("_n") == F.col("_width")
-    failures = [F.when(F.col(f"_t{i}").isNotNull() & F.col(f"_v{i}").isNull(),
-                       F.struct(F.col(f"_pos_{c}").alias("p"), F.lit(c).alias("c")))
-                for i, (c, _) in zip(idx, columns)]
-    first_bad = F.array_min(F.array_compact(F.array(*failures))).getField("c")
-    stage = stage.select(*keys, "_n", "_width",
-                         *[F.when(width_ok, F.col(f"_v{i}")).cast(dtype).alias(c)
-                           for i, (c, dtype) in zip(idx, columns)],
-                         F.when(width_ok, first_bad).alias("_first_bad"))
-    reason = (F.when(F.col("_n") != F.col("_width"), F.lit("field_count"))
-              .when(F.col("_first_bad").isNotNull(), F.lit("bad_value")))
-    return stage.select(*keys, *[c for c, _ in columns], reason.alias("bad_reason"),
-                        F.col("_first_bad").alias("bad_column"))
+    carry_sql = [f"`{c}`" for c in carry]
+    idx = range(len(columns))
+    stage = joined.selectExpr(*[f"`{k}`" for k in keys], "size(_fields) AS _n", "_width", *pos,
+                              *[f"try_element_at(_fields, {pos[i]}) AS _r{i}" for i in idx])
+    stage = stage.selectExpr(*carry_sql, *[
+        f"CASE WHEN length(_r{i}) >= 2 AND startswith(_r{i}, '\"') AND endswith(_r{i}, '\"') "
+        f"THEN replace(substring(_r{i}, 2, length(_r{i}) - 2), '\"\"', '\"') ELSE _r{i} END AS _u{i}"
+        for i in idx])
+    tokens = ", ".join(sql_text(t) for t in NULL_TOKENS)
+    stage = stage.selectExpr(*carry_sql, *[f"CASE WHEN _u{i} IN ({tokens}) THEN NULL ELSE _u{i} END AS _t{i}"
+                                           for i in idx])
+    stage = stage.selectExpr(*carry_sql, *[f"_t{i}" for i in idx],
+                             *[f"{value_sql(f'_t{i}', dtype)} AS _v{i}" for i, (_, dtype) in zip(idx, columns)])
+    failures = ", ".join(f"CASE WHEN _t{i} IS NOT NULL AND _v{i} IS NULL "
+                         f"THEN named_struct('p', {pos[i]}, 'c', {sql_text(c)}) END"
+                         for i, (c, _) in zip(idx, columns))
+    stage = stage.selectExpr(
+        *[f"`{k}`" for k in keys], "_n", "_width",
+        *[f"CAST(CASE WHEN _n = _width THEN _v{i} END AS {dtype}) AS `{c}`"
+          for i, (c, dtype) in zip(idx, columns)],
+        f"CASE WHEN _n = _width THEN array_min(array_compact(array({failures}))).c END AS _first_bad")
+    return stage.selectExpr(
+        *[f"`{k}`" for k in keys], *[f"`{c}`" for c, _ in columns],
+        "CASE WHEN _n <> _width THEN 'field_count' WHEN _first_bad IS NOT NULL THEN 'bad_value' END "
+        "AS bad_reason", "_first_bad AS bad_column")
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
