@@ -243,14 +243,30 @@ def load_month_table_job(spark: SparkSession, tables_dir: str, month: str = "202
 
 
 def zone_snapshots(lines: DataFrame) -> DataFrame:
-    """Accepted zone lookup files with the date in their name and their recency rank."""
+    """The two newest accepted zone lookup files: ``file_path, snapshot, recency``.
+
+    ``recency`` is 1 for the file with the latest date in its name and 2 for
+    the latest date before it.  Each is found by a one-row aggregate joined
+    back, not by ranking all files in one task.
+    """
     files = landed.landed_files(service_files(lines, "zones"), check_month=False)
     dated = files.where(F.col("refusal").isNull()).select(
         "file_path", F.to_date(F.regexp_extract(landed.file_name(F.col("file_path")),
                                                 r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("snapshot"))
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("snapshot").desc_nulls_last(), F.col("file_path").desc())
-    return dated.withColumn("recency", F.row_number().over(w))
+    newest = dated.agg(F.max("snapshot").alias("_d1"))
+    newest = newest.select("_d1", F.lit(1).alias("_one"))
+    with_newest = dated.withColumn("_one", F.lit(1)).join(F.broadcast(newest), on="_one")
+    older = (with_newest.where(F.col("snapshot") < F.col("_d1"))
+             .agg(F.max("snapshot").alias("_d2")).withColumn("_one", F.lit(1)))
+    both = with_newest.join(F.broadcast(older), on="_one", how="left")
+    recency = (F.when(F.col("snapshot") == F.col("_d1"), F.lit(1))
+               .when(F.col("snapshot") == F.col("_d2"), F.lit(2)))
+    ranked = both.select("file_path", "snapshot", recency.alias("recency"))
+    # one file per rank: the greatest path among files of the same date
+    pick = ranked.where(F.col("recency").isNotNull()).groupBy("recency").agg(
+        F.max("file_path").alias("file_path"))
+    return ranked.join(pick, on=["recency", "file_path"], how="left_semi").select(
+        "file_path", "snapshot", "recency")
 
 
 def parse_zone_file(lines: DataFrame, file_paths: DataFrame) -> DataFrame:
