@@ -357,7 +357,11 @@ def lake_backfill(lines: DataFrame, service: str, first: str, last: str, lake_pa
         replace_dataset(missing.unionByName(refused), report_path)
     schema = ddl(columns) + ", year int, month int"
     out = spark.read.schema(schema).parquet(lake_path)
-    return out.where(_month_key(F.col("year"), F.col("month")).between(lo, hi))
+    # the months this run loaded (one row per month); months the lake holds from earlier
+    # loads stay but are not returned
+    loaded = files.where(F.col("refusal").isNull()).select("year", "month").distinct()
+    return out.join(F.broadcast(loaded), on=["year", "month"], how="left_semi").select(
+        *names(columns), "year", "month")
 
 
 def lake_backfill_job(spark: SparkSession, tables_dir: str, first: str = "2019-01",

@@ -39,6 +39,16 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(tables_dir)
 
 
+def stream_result_path(spark: SparkSession, job: str, tables_dir: str, out_root: str | None = None) -> str:
+    """Result folder of one streaming job over one input folder.
+
+    Keyed by the input so that a stream over other tables never continues
+    another input's state or result.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{out_root or output_root(spark)}/streams/{job}/{key}"
+
+
 def stream_checkpoint(spark: SparkSession, job: str, result_path: str) -> str:
     """Checkpoint folder of one job writing to ``result_path`` (stable across restarts)."""
     key = hashlib.sha1(result_path.encode()).hexdigest()[:16]
@@ -99,7 +109,7 @@ def late_dropping_hourly_counts(stream: DataFrame, delay: str = "2 hours",
 
 def stream_hourly_zone_counts_job(spark: SparkSession, tables_dir: str,
                                   out_root: str | None = None) -> DataFrame:
-    path = f"{out_root or output_root(spark)}/streams/hourly_zone_counts"
+    path = stream_result_path(spark, "hourly_zone_counts", tables_dir, out_root)
     agg = hourly_zone_counts(table_stream(spark, tables_dir, "yellow_trips"))
     _run_complete(agg, path, stream_checkpoint(spark, "hourly_zone_counts", path))
     return _read_result(spark, path)
@@ -107,7 +117,7 @@ def stream_hourly_zone_counts_job(spark: SparkSession, tables_dir: str,
 
 def stream_late_trip_drop_job(spark: SparkSession, tables_dir: str,
                               out_root: str | None = None) -> DataFrame:
-    path = f"{out_root or output_root(spark)}/streams/late_trip_drop"
+    path = stream_result_path(spark, "late_trip_drop", tables_dir, out_root)
     rows = late_dropping_hourly_counts(table_stream(spark, tables_dir, "yellow_trips"))
     _run_append(rows, path, stream_checkpoint(spark, "late_trip_drop", path))
     return _read_result(spark, path, "window_start timestamp_ntz, PULocationID bigint, trips bigint")
@@ -125,7 +135,7 @@ def dedup_stream(stream: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def stream_dedup_trips_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    path = f"{out_root or output_root(spark)}/streams/yellow_dedup"
+    path = stream_result_path(spark, "yellow_dedup", tables_dir, out_root)
     rows = dedup_stream(table_stream(spark, tables_dir, "yellow_trips"), names(YELLOW_COLUMNS))
     _run_append(rows, path, stream_checkpoint(spark, "yellow_dedup", path))
     return _read_result(spark, path).select(*names(YELLOW_COLUMNS))
@@ -141,7 +151,7 @@ def base_running_totals(stream: DataFrame) -> DataFrame:
 
 def stream_base_running_totals_job(spark: SparkSession, tables_dir: str,
                                    out_root: str | None = None) -> DataFrame:
-    path = f"{out_root or output_root(spark)}/streams/base_running_totals"
+    path = stream_result_path(spark, "base_running_totals", tables_dir, out_root)
     _run_complete(base_running_totals(table_stream(spark, tables_dir, "fhv_trips")), path,
                   stream_checkpoint(spark, "base_running_totals", path))
     return _read_result(spark, path)
@@ -164,7 +174,7 @@ def run_alerts(stream: DataFrame, min_failures: int = 3) -> DataFrame:
 
 
 def stream_run_alerts_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    path = f"{out_root or output_root(spark)}/streams/run_alerts"
+    path = stream_result_path(spark, "run_alerts", tables_dir, out_root)
     _run_complete(run_alerts(table_stream(spark, tables_dir, "ingest_runs")), path,
                   stream_checkpoint(spark, "run_alerts", path))
     return _read_result(spark, path, "file_path string, failed_tries bigint, last_failure timestamp_ntz")

@@ -256,3 +256,12 @@ def test_split_and_unquote_edge_cases(spark):
     got = [r[0] for r in df.select(F.transform(landed.split_fields(landed.strip_cr(F.col("line"))),
                                                landed.unquote)).collect()]
     assert got == [[ref.unquote(f) for f in ref.split(ref.strip_cr(s))] for s in lines]
+
+
+def test_lake_backfill_returns_only_its_own_months(spark, tables_dir, scratch):
+    from conftest import data_dir
+    root = os.path.join(scratch, "shared_lake")
+    small = ingest.lake_backfill_job(spark, data_dir("sf0.001"), out_root=root).count()
+    fresh = ingest.lake_backfill_job(spark, tables_dir, out_root=os.path.join(scratch, "own_lake")).count()
+    again = ingest.lake_backfill_job(spark, tables_dir, out_root=root).count()
+    assert again == fresh and small > 0

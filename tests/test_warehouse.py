@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabwork import tables
 from cabwork.plans import quality, runs, staging, warehouse
-from cabwork.schemas import STAGED_COLUMNS, names
+from cabwork.schemas import STAGED_COLUMNS
 
 CASES = [
     (warehouse.external_row_count_job, warehouse.EXTERNAL_ROW_COUNT_SQL),
