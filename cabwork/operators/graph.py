@@ -65,9 +65,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                   .agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("c")).first()["c"])
         if change is None or change < tol:
             break
-    total = ranks.agg(F.sum("rank").alias("_total")).withColumn("_one", F.lit(1))
-    return (ranks.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
-            .select("node", (F.col("rank") / F.col("_total")).alias("rank")))
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def bfs_hops(edges: DataFrame, start: int, max_hops: int = 10_000) -> DataFrame:

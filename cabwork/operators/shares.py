@@ -11,16 +11,15 @@ def with_share(df: DataFrame, count_col: str, by: list[str] | None = None,
     """Add ``count / total`` where total sums ``count_col`` over ``by`` groups.
 
     The totals are a separate aggregate joined back on the group keys, so the
-    work stays distributed.  With no groups the total is a single row; the
-    join on a constant key is a broadcast of that one row.
+    work stays distributed.  With no groups the total is a scalar subquery,
+    computed once and used as a constant.
     """
     by = list(by or [])
-    if by:
-        totals = df.groupBy(*by).agg(F.sum(count_col).alias("_total"))
-        out = df.join(totals, on=by, how="inner")
-    else:
-        totals = df.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
-        out = df.withColumn("_one", F.lit(1)).join(F.broadcast(totals), on="_one").drop("_one")
+    if not by:
+        total = df.agg(F.sum(count_col)).scalar()
+        return df.withColumn(share_col, F.col(count_col) / total)
+    totals = df.groupBy(*by).agg(F.sum(count_col).alias("_total"))
+    out = df.join(totals, on=by, how="inner")
     return out.select(*[F.col(c) for c in df.columns],
                       (F.col(count_col) / F.col("_total")).alias(share_col))
 

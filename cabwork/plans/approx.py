@@ -40,13 +40,11 @@ def approx_top_routes(yellow: DataFrame, support: float = 0.01) -> DataFrame:
 
     Route counts are a partial-then-final hash aggregation, whose memory is
     bounded by the number of distinct zone pairs, not by the trips; the
-    threshold is a one-row total joined back as a broadcast.
+    threshold scales the trip total, a scalar subquery computed once.
     """
     routes = yellow.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = yellow.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    out = routes.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
-    return (out.where(F.col("est_trips") >= F.lit(support) * F.col("_n"))
-            .select("PULocationID", "DOLocationID", "est_trips"))
+    total = yellow.agg(F.count(F.lit(1))).scalar()
+    return routes.where(F.col("est_trips") >= F.lit(support) * total)
 
 
 def stratified_trip_sample(yellow: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -47,11 +47,10 @@ def zone_communities(yellow: DataFrame, zones: DataFrame, min_lift: float = 1.0)
            .groupBy("a", "b").agg(F.sum("weight").alias("w")))
     degree = (und.select(F.col("a").alias("node"), "w").unionByName(und.select(F.col("b").alias("node"), "w"))
               .groupBy("node").agg(F.sum("w").alias("k")))
-    total = und.agg(F.sum("w").alias("m")).withColumn("_one", F.lit(1))
-    lifted = (und.withColumn("_one", F.lit(1)).join(F.broadcast(total), on="_one")
-              .join(degree.select(F.col("node").alias("a"), F.col("k").alias("ka")), on="a")
+    total = und.agg(F.sum("w")).scalar()
+    lifted = (und.join(degree.select(F.col("node").alias("a"), F.col("k").alias("ka")), on="a")
               .join(degree.select(F.col("node").alias("b"), F.col("k").alias("kb")), on="b")
-              .select("a", "b", "w", (2 * F.col("w") * F.col("m") / (F.col("ka") * F.col("kb"))).alias("lift")))
+              .select("a", "b", "w", (2 * F.col("w") * total / (F.col("ka") * F.col("kb"))).alias("lift")))
     links = lifted.where(F.col("lift") > min_lift).select(
         F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("w") * F.col("lift")).alias("weight"))
     # zero-weight self links keep zones without a dense link in the graph

@@ -179,8 +179,8 @@ def schema_infer_ddl(lines: DataFrame, services=("yellow", "green", "fhv")) -> D
                      .otherwise(F.lit("string")).alias("inferred_type"),
                      F.coalesce(F.col(f"n{i}"), F.lit(False)).alias("nullable"))
             for i, c in enumerate(cols)])))
-        has_files = accepted.select(F.lit(service).alias("service")).limit(1)
-        rows = rows.join(has_files, on="service", how="left_semi")
+        # a service without an accepted file has no columns to report
+        rows = rows.where(accepted.agg(F.count(F.lit(1))).scalar() > 0)
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -246,19 +246,16 @@ def zone_snapshots(lines: DataFrame) -> DataFrame:
     """The two newest accepted zone lookup files: ``file_path, snapshot, recency``.
 
     ``recency`` is 1 for the file with the latest date in its name and 2 for
-    the latest date before it.  Each is found by a one-row aggregate joined
-    back, not by ranking all files in one task.
+    the latest date before it.  Each date is an aggregate used as a scalar
+    subquery, not a ranking of all files in one task.
     """
     files = landed.landed_files(service_files(lines, "zones"), check_month=False)
     dated = files.where(F.col("refusal").isNull()).select(
         "file_path", F.to_date(F.regexp_extract(landed.file_name(F.col("file_path")),
                                                 r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("snapshot"))
-    newest = dated.agg(F.max("snapshot").alias("_d1"))
-    newest = newest.select("_d1", F.lit(1).alias("_one"))
-    with_newest = dated.withColumn("_one", F.lit(1)).join(F.broadcast(newest), on="_one")
-    older = (with_newest.where(F.col("snapshot") < F.col("_d1"))
-             .agg(F.max("snapshot").alias("_d2")).withColumn("_one", F.lit(1)))
-    both = with_newest.join(F.broadcast(older), on="_one", how="left")
+    newest = dated.agg(F.max("snapshot")).scalar()
+    older = dated.where(F.col("snapshot") < newest).agg(F.max("snapshot")).scalar()
+    both = dated.withColumn("_d1", newest).withColumn("_d2", older)
     recency = (F.when(F.col("snapshot") == F.col("_d1"), F.lit(1))
                .when(F.col("snapshot") == F.col("_d2"), F.lit(2)))
     ranked = both.select("file_path", "snapshot", recency.alias("recency"))

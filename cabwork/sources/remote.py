@@ -15,53 +15,52 @@ FETCH_SCHEMA = "url string, path string, bytes bigint, status int"
 CHUNK_BYTES = 8 * 1024 * 1024
 
 
-class FetchError(RuntimeError):
-    """A source file could not be fetched."""
-
-
-def _fetch_one(url: str, dest: str, timeout: float) -> tuple[int, int]:
-    import urllib.error
-    import urllib.request
-    import uuid
-
-    from pyarrow import fs as pafs
-
-    filesystem, path = pafs.FileSystem.from_uri(dest) if "://" in dest else (pafs.LocalFileSystem(), dest)
-    parent = path.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.{path.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.part"
-    size = 0
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            with filesystem.open_output_stream(tmp) as out:
-                while chunk := resp.read(CHUNK_BYTES):
-                    out.write(chunk)
-                    size += len(chunk)
-    except urllib.error.HTTPError as err:
-        raise FetchError(f"{url}: HTTP {err.code}") from err
-    except (urllib.error.URLError, OSError) as err:
-        raise FetchError(f"{url}: {err}") from err
-    filesystem.move(tmp, path)
-    return size, status
-
-
 def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float = 300.0) -> DataFrame:
     """Fetch every ``url`` of the manifest to its ``path``; one result row per file.
 
-    ``tasks`` sets how many fetches run in parallel (default: one task per
-    manifest partition after a round-robin spread over the default
-    parallelism).
+    ``tasks`` sets how many fetches run in parallel (default: the session's
+    default parallelism, after a round-robin spread of the manifest).  The
+    task function is self-contained, so executors need no copy of this
+    package to run it.
     """
     n = tasks or manifest.sparkSession.sparkContext.defaultParallelism
+    chunk_bytes = CHUNK_BYTES
 
     def fetch(batches):
+        import urllib.error
+        import urllib.request
+        import uuid
+
         import pandas as pd
+        from pyarrow import fs as pafs
+
+        def fetch_one(url, dest):
+            if "://" in dest:
+                filesystem, path = pafs.FileSystem.from_uri(dest)
+            else:
+                filesystem, path = pafs.LocalFileSystem(), dest
+            parent = path.rsplit("/", 1)[0]
+            filesystem.create_dir(parent, recursive=True)
+            tmp = f"{parent}/.{path.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.part"
+            size = 0
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    status = getattr(resp, "status", None) or 200
+                    with filesystem.open_output_stream(tmp) as out:
+                        while chunk := resp.read(chunk_bytes):
+                            out.write(chunk)
+                            size += len(chunk)
+            except urllib.error.HTTPError as err:
+                raise RuntimeError(f"fetch failed: {url}: HTTP {err.code}") from err
+            except (urllib.error.URLError, OSError) as err:
+                raise RuntimeError(f"fetch failed: {url}: {err}") from err
+            filesystem.move(tmp, path)
+            return size, status
 
         for pdf in batches:
             rows = []
             for url, dest in zip(pdf["url"], pdf["path"]):
-                size, status = _fetch_one(url, dest, timeout)
+                size, status = fetch_one(url, dest)
                 rows.append((url, dest, size, status))
             yield pd.DataFrame(rows, columns=["url", "path", "bytes", "status"])
 
