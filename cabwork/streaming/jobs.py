@@ -125,13 +125,22 @@ def stream_late_trip_drop_job(spark: SparkSession, tables_dir: str,
 
 # de-duplication ----------------------------------------------------------------
 
-def dedup_stream(stream: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def dedup_stream(stream: DataFrame, columns: list[str] | None = None,
+                 event_time: str | None = None, within: str | None = None) -> DataFrame:
     """Each distinct full row once, whatever batch its copies arrive in.
 
     The seen rows live in the streaming state store (kept in the
-    checkpoint), so copies arriving after a restart are still dropped.
+    checkpoint), so copies arriving after a restart are still dropped.  By
+    default every distinct row stays in the state, which is exact.  Given
+    ``event_time`` and ``within`` (for example ``"2 hours"``), a row is only
+    remembered until the watermark passes it, which bounds the state when
+    re-deliveries are known to arrive close to their original.
     """
-    return stream.dropDuplicates(columns or stream.columns)
+    columns = columns or stream.columns
+    if event_time and within:
+        keyed = stream.withColumn("_event", ntz_as_instant(event_time)).withWatermark("_event", within)
+        return keyed.dropDuplicatesWithinWatermark(columns).drop("_event")
+    return stream.dropDuplicates(columns)
 
 
 def stream_dedup_trips_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

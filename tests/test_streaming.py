@@ -100,3 +100,16 @@ def test_late_drop_runs(spark, tables_dir, scratch):
     out = jobs.stream_late_trip_drop_job(spark, tables_dir, out_root=os.path.join(scratch, "s5"))
     assert out.columns == ["window_start", "PULocationID", "trips"]
     assert out.count() > 0
+
+
+def test_dedup_within_watermark(spark, tables_dir, scratch, split_dir):
+    d = split_dir("yellow_trips", 3)
+    src = os.path.join(d, "all")
+    schema = tables.yellow(spark, tables_dir).schema
+    out = os.path.join(scratch, f"dw-{uuid.uuid4().hex}")
+    ckpt = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    rows = jobs.dedup_stream(stream, names(YELLOW_COLUMNS), "tpep_pickup_datetime", "1000000 days")
+    jobs._run_append(rows, out, ckpt)
+    got = spark.read.parquet(out).select(*names(YELLOW_COLUMNS))
+    assert _rows(got) == _rows(tables.yellow(spark, tables_dir).distinct())
