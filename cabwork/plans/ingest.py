@@ -59,13 +59,19 @@ def csv_to_parquet(lines: DataFrame, out_path: str, quarantine_path: str) -> Dat
     """
     spark = lines.sparkSession
     yellow_lines = service_files(lines, "yellow")
-    files = landed.landed_files(yellow_lines, check_month=False)
+    # one row per landed file, reused by the size check, both writes and the result
+    files = landed.landed_files(yellow_lines, check_month=False).cache()
     parsed = landed.parse_service(yellow_lines, "yellow", files, check_month=False)
     good = landed.good_rows(parsed).select(
         *names(YELLOW_COLUMNS), F.col("file_path").alias("source_file"),
         F.col("line_no").alias("source_line"))
-    write_partitions(good, out_path, ["source_file"])
-    write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)), quarantine_path)
+    try:
+        write_partitions(good, out_path, ["source_file"])
+        write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)),
+                         quarantine_path)
+    finally:
+        # a later run over newly landed files must not reuse this cache
+        files.unpersist()
     schema = ddl(YELLOW_COLUMNS) + ", source_line bigint, source_file string"
     written = spark.read.schema(schema).parquet(out_path)
     converted = files.where(F.col("refusal").isNull()).select(F.col("file_path").alias("source_file"))
@@ -320,6 +326,22 @@ def load_trips_and_zones_job(spark: SparkSession, tables_dir: str, trip_file: st
 
 # lake backfills and zone snapshot ---------------------------------------------
 
+def _write_backfill_report(spark: SparkSession, files: DataFrame, first: str, last: str,
+                           report_path: str) -> None:
+    """Refused files and months in [first, last] without an accepted file."""
+    months = (spark.range(1).select(F.explode(F.sequence(
+        F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01")),
+        F.expr("INTERVAL 1 MONTH"))).alias("m"))
+        .select(F.year("m").alias("year"), F.month("m").alias("month")))
+    loaded = files.where(F.col("refusal").isNull()).select("year", "month")
+    missing = months.join(loaded, on=["year", "month"], how="left_anti").select(
+        F.lit(None).cast("string").alias("file_path"), "year", "month",
+        F.lit("no_file").alias("issue"))
+    refused = files.where(F.col("refusal").isNotNull()).select(
+        "file_path", "year", "month", F.col("refusal").alias("issue"))
+    replace_dataset(missing.unionByName(refused), report_path)
+
+
 def lake_backfill(lines: DataFrame, service: str, first: str, last: str, lake_path: str,
                   quarantine_path: str, report_path: str | None = None) -> DataFrame:
     """Convert every month of a service in [first, last] into the lake.
@@ -335,23 +357,19 @@ def lake_backfill(lines: DataFrame, service: str, first: str, last: str, lake_pa
     svc_lines = service_files(lines, service)
     files = landed.landed_files(svc_lines, check_month=True)
     in_range = _month_key(F.col("year"), F.col("month")).between(lo, hi)
-    files = files.where(in_range | F.col("year").isNull())
+    # one row per landed file, reused by the size check, the writes, the report and the result
+    files = files.where(in_range | F.col("year").isNull()).cache()
     parsed = landed.parse_service(svc_lines, service, files)
     good = landed.good_rows(parsed).select(*names(columns), "year", "month")
-    write_partitions(good, lake_path, ["year", "month"])
-    write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)), quarantine_path)
-    if report_path:
-        months = (spark.range(1).select(F.explode(F.sequence(
-            F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01")),
-            F.expr("INTERVAL 1 MONTH"))).alias("m"))
-            .select(F.year("m").alias("year"), F.month("m").alias("month")))
-        loaded = files.where(F.col("refusal").isNull()).select("year", "month")
-        missing = months.join(loaded, on=["year", "month"], how="left_anti").select(
-            F.lit(None).cast("string").alias("file_path"), "year", "month",
-            F.lit("no_file").alias("issue"))
-        refused = files.where(F.col("refusal").isNotNull()).select(
-            "file_path", "year", "month", F.col("refusal").alias("issue"))
-        replace_dataset(missing.unionByName(refused), report_path)
+    try:
+        write_partitions(good, lake_path, ["year", "month"])
+        write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)),
+                         quarantine_path)
+        if report_path:
+            _write_backfill_report(spark, files, first, last, report_path)
+    finally:
+        # a later run over newly landed files must not reuse this cache
+        files.unpersist()
     schema = ddl(columns) + ", year int, month int"
     out = spark.read.schema(schema).parquet(lake_path)
     # the months this run loaded (one row per month); months the lake holds from earlier
