@@ -257,7 +257,7 @@ def zone_snapshots(lines: DataFrame) -> DataFrame:
     """
     files = landed.landed_files(service_files(lines, "zones"), check_month=False)
     dated = files.where(F.col("refusal").isNull()).select(
-        "file_path", F.to_date(F.regexp_extract(landed.file_name(F.col("file_path")),
+        "file_path", F.try_to_date(F.regexp_extract(landed.file_name(F.col("file_path")),
                                                 r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("snapshot"))
     newest = dated.agg(F.max("snapshot")).scalar()
     older = dated.where(F.col("snapshot") < newest).agg(F.max("snapshot")).scalar()
