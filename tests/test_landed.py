@@ -265,3 +265,50 @@ def test_lake_backfill_returns_only_its_own_months(spark, tables_dir, scratch):
     fresh = ingest.lake_backfill_job(spark, tables_dir, out_root=os.path.join(scratch, "own_lake")).count()
     again = ingest.lake_backfill_job(spark, tables_dir, out_root=root).count()
     assert again == fresh and small > 0
+
+
+def test_made_up_landed_files(spark):
+    from cabwork.schemas import FHV_COLUMNS as FHV
+    cols = [c for c, _ in FHV]
+    reordered = [cols[1], cols[0]] + cols[2:]
+    # made-up landed files for the test
+    files = {
+        "landing/fhv/2019/fhv_tripdata_2019-05.p0000.csv": [
+            ",".join(f'"{c}"' for c in reordered) + "\r",
+            "2019-05-01 10:00:00,B00001,2019-05-01 10:20:00,1.0,2,,\"B00001, B00002\"\r",
+            "2019-04-30 23:00:00,B00002 ,,NA,N/A,1,\r",
+            "2019-05-02 10:00:00,B00003,2019-05-02 11:00:00,abc,2,,B00003\r",
+            "2019-05-02 10:00:00,B00004\r",
+        ],
+        "landing/fhv/2019/fhv_tripdata_2019-06.p0000.header-only.csv": [",".join(cols)],
+        "landing/fhv/2019/fhv_tripdata_2019-07.p0000.txt": [",".join(cols), "B1,2019-07-01 00:00:00,,,,,"],
+        "landing/fhv/2019/fhv_tripdata.csv": [",".join(cols), "B1,2019-07-01 00:00:00,,,,,"],
+        "landing/fhv/2019/fhv_tripdata_2019-13.p0000.csv": [",".join(cols)],
+    }
+    rows = [(p, i + 1, line) for p, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    quarantine = {(r.file_path.rsplit("/", 1)[-1], r.line_no, r.reason, r.column)
+                  for r in ingest.landed_file_quarantine(lines).collect()}
+    assert quarantine == {
+        ("fhv_tripdata_2019-05.p0000.csv", 4, "bad_value", "PUlocationID"),
+        ("fhv_tripdata_2019-05.p0000.csv", 5, "field_count", None),
+        ("fhv_tripdata_2019-07.p0000.txt", None, "not_csv", None),
+        ("fhv_tripdata.csv", None, "bad_month", None),
+        ("fhv_tripdata_2019-13.p0000.csv", None, "bad_month", None),
+    }
+    good = landed.good_rows(landed.parse_service(lines, "fhv")).orderBy("line_no").collect()
+    assert [(r.dispatching_base_num, r.PUlocationID, r.DOlocationID, r.SR_Flag, r.Affiliated_base_number)
+            for r in good] == [("B00001", 1, 2, None, "B00001, B00002"), ("B00002 ", None, None, 1, None)]
+    late = {r.file_path.rsplit("/", 1)[-1]: tuple(r)[3:] for r in ingest.late_rows_by_file(lines).collect()}
+    assert late == {"fhv_tripdata_2019-05.p0000.csv": (2, 1, 0)}
+    inventory = {r.file_path.rsplit("/", 1)[-1]: (r.accepted, r.data_lines, r.good_lines, r.bad_lines)
+                 for r in ingest.landed_file_inventory(lines).collect()}
+    assert inventory["fhv_tripdata_2019-06.p0000.header-only.csv"] == (True, 0, 0, 0)
+    assert inventory["fhv_tripdata_2019-05.p0000.csv"] == (True, 4, 2, 2)
+    assert inventory["fhv_tripdata.csv"][0] is False
+
+
+def test_ddl_text(spark, tables_dir):
+    inferred = ingest.schema_infer_ddl_job(spark, tables_dir)
+    text = ingest.ddl_text(inferred, "fhv")
+    assert text.startswith("CREATE TABLE `fhv_tripdata` (") and "`pickup_datetime` TIMESTAMP_NTZ" in text
