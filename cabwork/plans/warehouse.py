@@ -40,15 +40,22 @@ def source_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.table(f"`{source}`.`{table}`")
 
 
+def clustered_layout(df: DataFrame, ts_col: str, cluster_col: str,
+                     date_col: str = "pickup_date") -> DataFrame:
+    """``df`` plus ``date_col``, range-partitioned and sorted by (day, key, time)."""
+    rows = df.withColumn(date_col, F.col(ts_col).cast("date"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartitionByRange(n, F.col(date_col), F.col(cluster_col), F.col(ts_col))
+            .sortWithinPartitions(date_col, cluster_col, ts_col))
+
+
 def partitioned_clustered_copy(df: DataFrame, ts_col: str, cluster_col: str, table: str,
                                date_col: str = "pickup_date") -> DataFrame:
     """Create or replace ``table``: ``df`` plus ``date_col``, partitioned by day, clustered."""
     spark = df.sparkSession
     ensure_database(spark, table)
     rows = df.withColumn(date_col, F.col(ts_col).cast("date"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (rows.repartitionByRange(n, F.col(date_col), F.col(cluster_col), F.col(ts_col))
-                .sortWithinPartitions(date_col, cluster_col, ts_col))
+    laid_out = clustered_layout(df, ts_col, cluster_col, date_col)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(date_col).saveAsTable(table))
     return spark.table(table).select(*rows.columns)

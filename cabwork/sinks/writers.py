@@ -50,13 +50,18 @@ def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None =
     """
     ensure_database(df.sparkSession, table)
     if partition_cols and rebalance:
-        df = df.hint("rebalance", *partition_cols)
+        df = rebalanced(df, partition_cols)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.saveAsTable(table)
 
 
+def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``df`` redistributed by its output partition columns before a write."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def create_empty_table(df: DataFrame, table: str) -> None:
     """Recreate ``table`` with the schema of ``df`` and no rows."""
     replace_table(df.limit(0), table)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabwork.plans import (approx, bases, flows, ingest, models, quality, runs, staging, summaries,
                            trips, warehouse, zone_activity)
@@ -35,3 +36,18 @@ def test_landed_parse_does_not_shuffle_lines(spark, tables_dir):
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     assert "StringStartsWith(file_path,landing/yellow/)" in plan
+
+
+def test_clustered_layout_range_partitions_by_day_key_and_time(spark, tables_dir):
+    from cabwork import tables
+    laid = warehouse.clustered_layout(tables.fhv(spark, tables_dir), "pickup_datetime", "dispatching_base_num")
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(pickup_date" in plan and "dispatching_base_num" in plan
+
+
+def test_partitioned_writes_rebalance_by_partition_columns(spark, tables_dir):
+    from cabwork import tables
+    from cabwork.sinks.writers import rebalanced
+    month = F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month")
+    df = rebalanced(tables.yellow(spark, tables_dir).withColumn("m", month), ["m"])
+    assert "RebalancePartitions [m" in df._jdf.queryExecution().optimizedPlan().toString()
