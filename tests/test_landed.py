@@ -1,4 +1,4 @@
-"""Landed-file parsing and loading jobs, checked against a plain-Python reading."""
+"""Landed-file parsing and loading jobs, checked against a plain-Python parser."""
 
 import datetime as dt
 import math
@@ -12,7 +12,7 @@ from cabwork.plans import ingest
 from cabwork.schemas import FHV_COLUMNS, YELLOW_COLUMNS, names
 from cabwork.sources import landed
 
-import landed_reference as ref
+import plain_parser as ref
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def _eq(a, b):
     return a == b
 
 
-def test_quarantine_matches_reference(spark, tables_dir, raw):
+def test_quarantine_matches_plain_parser(spark, tables_dir, raw):
     got = sorted((r.file_path, r.line_no or 0, r.reason, r.column or "")
                  for r in ingest.landed_file_quarantine_job(spark, tables_dir).collect())
     want = []
@@ -42,7 +42,7 @@ def test_quarantine_matches_reference(spark, tables_dir, raw):
     assert got == sorted(want)
 
 
-def test_csv_to_parquet_rows_match_reference(spark, tables_dir, raw, scratch):
+def test_csv_to_parquet_rows_match_plain_parser(spark, tables_dir, raw, scratch):
     root = os.path.join(scratch, "csv_to_parquet")
     out = ingest.csv_to_parquet_job(spark, tables_dir, out_root=root)
     assert out.columns == names(YELLOW_COLUMNS) + ["source_file", "source_line"]
@@ -65,7 +65,7 @@ def test_csv_to_parquet_rows_match_reference(spark, tables_dir, raw, scratch):
     assert quarantine.where("line_no IS NULL").count() >= 1
 
 
-def test_inventory_matches_reference(spark, tables_dir, raw):
+def test_inventory_matches_plain_parser(spark, tables_dir, raw):
     got = {r.file_path: tuple(r)[1:] for r in ingest.landed_file_inventory_job(spark, tables_dir).collect()}
     want = {}
     for path, lines in raw.items():
@@ -81,7 +81,7 @@ def test_inventory_matches_reference(spark, tables_dir, raw):
     assert got == want
 
 
-def test_late_rows_match_reference(spark, tables_dir, raw):
+def test_late_rows_match_plain_parser(spark, tables_dir, raw):
     got = {r.file_path: tuple(r)[1:] for r in ingest.late_rows_by_file_job(spark, tables_dir).collect()}
     pick = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime"}
     want = {}
@@ -100,7 +100,7 @@ def test_late_rows_match_reference(spark, tables_dir, raw):
     assert got == want
 
 
-def test_schema_inference_matches_reference(spark, tables_dir, raw):
+def test_schema_inference_matches_plain_parser(spark, tables_dir, raw):
     got = {(r.service, r.column_name): (r.inferred_type, r.nullable)
            for r in ingest.schema_infer_ddl_job(spark, tables_dir).collect()}
     texts = {}
