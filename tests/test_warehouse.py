@@ -100,3 +100,17 @@ def test_validation_law(spark, tables_dir):
     bad = checked.where("reason IS NOT NULL").drop("reason")
     assert clean.unionByName(bad).exceptAll(tables.yellow(spark, tables_dir)).count() == 0
     assert clean.count() + bad.count() == tables.yellow(spark, tables_dir).count()
+
+
+def test_partitioned_count_equals_external_count(spark, tables_dir):
+    ext = warehouse.external_row_count_job(spark, tables_dir).first()[0]
+    part = warehouse.partitioned_row_count_job(spark, tables_dir).first()[0]
+    assert ext == part == tables.fhv(spark, tables_dir).count()
+
+
+def test_global_shares_sum_to_one(spark):
+    from cabwork.operators.shares import with_share
+    # made-up counts for the test
+    df = spark.createDataFrame([("a", 1), ("b", 3), (None, 4)], "k string, n long")
+    got = {r.k: r.share for r in with_share(df, "n").collect()}
+    assert got == {"a": 0.125, "b": 0.375, None: 0.5}
