@@ -22,16 +22,19 @@ CLASSES = ["0", "1"]
 def log_ratio(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Log of toxic over ordinary probability of each expression.
 
-    Kneser-Ney: every count gives up a fixed discount, and what a class saves
-    this way is shared out by the counts of both classes together. So an
-    expression that neither class knows well says little.
+    Kneser-Ney: every count gives up a discount, and what a class saves this
+    way is shared out by the counts of both classes together. The discount
+    covers what these shared counts lead to expect, twice over, and two standard
+    deviations of it. So only expressions that one class clearly prefers
+    speak; rare ones and those of a language say nothing.
     """
     pooled = ordinary + toxic + 0.1
     pooled /= pooled.sum()
 
     def smoothed(counts: np.ndarray) -> np.ndarray:
         total = max(counts.sum(), 1.0)
-        kept = np.maximum(counts - DISCOUNT, 0) / total
+        usual = total * pooled
+        kept = np.maximum(counts - DISCOUNT - 2 * usual - 2 * np.sqrt(usual), 0) / total
         return kept + (1 - kept.sum()) * pooled
 
     return np.log(smoothed(toxic) / smoothed(ordinary)).astype(np.float32)
@@ -56,7 +59,7 @@ def logistic_line(x: np.ndarray, positive: np.ndarray, total: np.ndarray) -> tup
 
 
 def evidence(docs: DataFrame, ratios, keep: list[str]) -> DataFrame:
-    """Add ``evidence``: the text's log-likelihood ratio over the root of its length.
+    """Add ``evidence``: the text's log-likelihood ratio for every hundred expressions.
 
     ``ratios`` is a broadcast table with one number for each expression slot.
     A text without characters has evidence 0.
@@ -69,7 +72,7 @@ def evidence(docs: DataFrame, ratios, keep: list[str]) -> DataFrame:
             for piece in pieces(batch):
                 slots, starts = gram_slots(piece.column("text"), GRAM, BITS)
                 sums = sums_per_text(table[slots].astype(np.float64), starts)
-                value = sums / np.sqrt(np.maximum(np.diff(starts), 1))
+                value = 100 * sums / np.maximum(np.diff(starts), 1)
                 yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), pa.array(value)],
                                                  [*keep, "evidence"])
 
