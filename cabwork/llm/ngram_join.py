@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabwork.llm.components import connected_components
@@ -95,6 +95,12 @@ def band_keys(sets: np.ndarray, starts: np.ndarray, bands: SizeBands, step: int)
             np.concatenate((owner[first], owner[low])))
 
 
+def set_hashes(sets: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
+    """One hash for each set, whatever the order of its elements; 0 for an empty one."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(sets + np.uint64(salt)), dtype=np.uint64)))
+    return sums[starts[1:]] - sums[starts[:-1]]
+
+
 def block_links(left: list[np.ndarray], right: list[np.ndarray] | None, top: int, bands: SizeBands) -> np.ndarray:
     """Which rows of two blocks are similar, as a boolean matrix; a block with itself if ``right`` is None.
 
@@ -169,31 +175,36 @@ def similar_documents(docs: DataFrame, words: int, similarity: Fraction) -> Data
         for batch in batches:
             for piece in pieces(batch):
                 sets, starts = shingle_sets(piece.column("text"), words)
-                sizes = np.diff(starts)
-                owner = np.repeat(np.arange(len(piece)), sizes)
-                sums = [np.zeros(len(piece), np.uint64) for _ in range(2)]
-                for k, total in enumerate(sums):
-                    np.add.at(total, owner, mixed(sets + np.uint64(k + 1)))
-                keys, of = (np.concatenate(x) for x in zip(*(band_keys(sets, starts, bands, k) for k in (0, 1))))
-                order = np.argsort(of, kind="stable")
-                ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(piece))))).astype(np.int32)
+                sums = [set_hashes(sets, starts, k) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))],
-                    ["doc_id", "n_shingles", "h1", "h2", "keys"])
+                    [piece.column("doc_id"), pa.array(np.diff(starts)), *(pa.array(x.view(np.int64)) for x in sums)],
+                    ["doc_id", "n_shingles", "h1", "h2"])
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)  # equal sets have equal keys, so a task sends them once
+        for batch in batches:
+            for piece in pieces(batch):
+                sets, starts = shingle_sets(piece.column("text"), words)
+                hashes = set_hashes(sets, starts, 1)
+                _, first = np.unique(hashes, return_index=True)
+                fresh = np.zeros(len(piece), bool)
+                fresh[first] = ~np.isin(hashes[first], seen)
+                seen = np.concatenate((seen, hashes[fresh]))
+                for step in (0, 1):
+                    found, owner = band_keys(sets, starts, bands, step)
+                    new = fresh[owner]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found[new].view(np.int64)), piece.column("doc_id").take(pa.array(owner[new]))],
+                        ["key", "a"])
 
     docs = docs.select("doc_id", "text")
-    summary = docs.mapInArrow(summarise, "doc_id long, n_shingles long, h1 long, h2 long, keys array<long>")
-    summary = stored(summary, "shingle-keys")
-    own = summary.select("doc_id", "n_shingles", "h1", "h2")
+    own = stored(docs.mapInArrow(summarise, "doc_id long, n_shingles long, h1 long, h2 long"), "shingle-hashes")
     first = own.where("n_shingles > 0").groupBy("n_shingles", "h1", "h2").agg(F.min("doc_id").alias("first_id"))
     members = stored(own.join(first, ["n_shingles", "h1", "h2"], "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "shingle-sets")
 
-    met = summary.select("doc_id", F.explode("keys").alias("key"))
-    meeting = (met.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b != last")
-               .select("key", "b"))
-    pairs = met.join(meeting, "key").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    pairs = (docs.mapInArrow(keys, "key long, a long").withColumn("b", F.min("a").over(Window.partitionBy("key")))
+             .where("a != b").select("a", "b").distinct())
     firsts = members.where("doc_id != first_id").select(F.col("doc_id").alias("copy"), "first_id")
     for side in ("a", "b"):
         pairs = pairs.join(firsts, F.col(side) == F.col("copy"), "left").withColumn(

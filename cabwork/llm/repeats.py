@@ -90,10 +90,11 @@ def listed(keys: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
     return np.isin(keys ^ salt[text], known ^ np.repeat(salt, lengths))
 
 
-def without_repeats(docs: DataFrame, length: int) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Drop every byte covered by a string of ``length`` bytes that also starts in a smaller ``doc_id``.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, the last with the remaining bytes.
+    Returns columns ``keep`` and ``n_bytes, n_removed, n_spans, kept``, the last with the remaining
+    bytes. Rows without a ``doc_id`` are left out.
     Overlapping strings count, strings are judged on the input, and none
     crosses documents. A null text is empty; texts under ``length`` bytes stay as
     they are.
@@ -102,7 +103,8 @@ def without_repeats(docs: DataFrame, length: int) -> DataFrame:
     document has is dropped as a whole. Only where contents differ under one
     anchor, as at the ends of a passage, the single strings meet as well.
     """
-    docs = docs.select("doc_id", "text")
+    # Both joins below read the same columns and rows, so the texts are shuffled once.
+    docs = docs.select(*dict.fromkeys(["doc_id", "text", *keep])).where("doc_id is not null")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +117,7 @@ def without_repeats(docs: DataFrame, length: int) -> DataFrame:
                      piece.column("doc_id").take(pa.array(w.text[one]))], ["anchor", "content", "doc_id"])
 
     same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    met = (docs.mapInArrow(runs, "anchor long, content int, doc_id long")
+    met = (docs.select("doc_id", "text").mapInArrow(runs, "anchor long, content int, doc_id long")
            .withColumn("first_content", F.min("content").over(same_anchor))
            .withColumn("last_content", F.max("content").over(same_anchor))
            .withColumn("first_id", F.min("doc_id").over(same_run))
@@ -161,11 +163,12 @@ def without_repeats(docs: DataFrame, length: int) -> DataFrame:
                 ends = (w.offsets - removed).astype(np.int32)
                 kept = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(ends), pa.py_buffer(w.data[~covered])])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), *(pa.array(np.diff(x)) for x in (w.offsets, removed, spans)), kept],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    [*(piece.column(c) for c in keep), *(pa.array(np.diff(x)) for x in (w.offsets, removed, spans)), kept],
+                    [*keep, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(by_document, "doc_id", "left").join(single, "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    counts = {c: F.lit(0).cast("long") for c in ("n_bytes", "n_removed", "n_spans")}
+    schema = docs.select(*keep).withColumns({**counts, "kept": F.lit(b"")}).schema
+    return (docs.join(by_document, "doc_id", "left").join(single, "doc_id", "left").mapInArrow(cut, schema))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,12 +36,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; one that has nothing else goes."""
-    cut = without_repeats(docs, PASSAGE_BYTES).where("n_removed > 0").select(
-        "doc_id", (F.col("n_removed") == F.col("n_bytes")).alias("_gone"), F.try_validate_utf8("kept").alias("_kept"))
-    rows = docs.join(cut, "doc_id", "left").where("_gone is null or not _gone")
-    text = F.coalesce("_kept", "text")
-    return rows.select(*(text.alias(c) if c == "text" else F.when(F.col("_gone").isNull(), F.col(c)).otherwise(
-        F.length(text)).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    others = tuple(c for c in docs.columns if c != "text")
+    rows = without_repeats(docs, PASSAGE_BYTES, others).where("n_removed = 0 or n_removed < n_bytes")
+    # A cut can split a letter; what is left of it becomes the replacement character.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
