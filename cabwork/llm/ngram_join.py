@@ -192,10 +192,10 @@ def similar_documents(docs: DataFrame, words: int, similarity: Fraction) -> Data
                 seen = np.concatenate((seen, hashes[fresh]))
                 for step in (0, 1):
                     found, owner = band_keys(sets, starts, bands, step)
-                    new = fresh[owner]
+                    found, owner = found[fresh[owner]], owner[fresh[owner]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found[new].view(np.int64)), piece.column("doc_id").take(pa.array(owner[new]))],
-                        ["key", "a"])
+                        [pa.array(found.view(np.int64)), piece.column("doc_id").take(pa.array(owner)),
+                         pa.array((bands.of(np.diff(starts)) + step)[owner].astype(np.int32))], ["key", "doc_id", "band"])
 
     docs = docs.select("doc_id", "text")
     own = stored(docs.mapInArrow(summarise, "doc_id long, n_shingles long, h1 long, h2 long"), "shingle-hashes")
@@ -203,13 +203,17 @@ def similar_documents(docs: DataFrame, words: int, similarity: Fraction) -> Data
     members = stored(own.join(first, ["n_shingles", "h1", "h2"], "left")
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "shingle-sets")
 
-    pairs = (docs.mapInArrow(keys, "key long, a long").withColumn("b", F.min("a").over(Window.partitionBy("key")))
-             .where("a != b").select("a", "b").distinct())
-    firsts = members.where("doc_id != first_id").select(F.col("doc_id").alias("copy"), "first_id")
-    for side in ("a", "b"):
-        pairs = pairs.join(firsts, F.col(side) == F.col("copy"), "left").withColumn(
-            side, F.coalesce("first_id", side)).drop("copy", "first_id")
-    classes = stored(connected_components(pairs), "shingle-candidates")
+    firsts = members.where("doc_id != first_id").select("doc_id", "first_id")
+    met = (docs.mapInArrow(keys, "key long, doc_id long, band int")
+           .withColumn("other", F.min("doc_id").over(Window.partitionBy("key"))).where("doc_id != other")
+           .select("band", "doc_id", "other").distinct())
+    for side in ("doc_id", "other"):
+        met = (met.join(firsts.withColumnRenamed("doc_id", side), side, "left")
+               .withColumn(side, F.coalesce("first_id", side)).drop("first_id"))
+    # A document stands in two bands, so classes of one band don't grow together through it.
+    classes = connected_components(met.select(F.struct("band", "doc_id").alias("a"),
+                                              F.struct("band", F.col("other").alias("doc_id")).alias("b")))
+    classes = stored(classes.select("node.band", "node.doc_id", F.col("component.doc_id").alias("class")), "shingle-candidates")
     links = stored(candidate_links(docs, classes, words, bands), "shingle-links")
     joined = connected_components(links.where("other is not null").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
@@ -231,17 +235,18 @@ def candidate_links(docs: DataFrame, classes: DataFrame, words: int, bands: Size
                 values, starts = shingle_sets(piece.column("text"), words)
                 ends = (starts * 8).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(ends), pa.py_buffer(values)])
-                yield pa.RecordBatch.from_arrays([piece.column(c) for c in ("doc_id", "component", "blocks")] + [packed],
-                                                 ["doc_id", "component", "blocks", "shingles"])
-
-    sizes = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = (docs.join(classes.join(sizes, "component").withColumnRenamed("node", "doc_id"), "doc_id")
-            .select("doc_id", "component", "blocks", "text")
-            .mapInArrow(sets, "doc_id long, component long, blocks int, shingles binary")
-            .withColumn("block", block).withColumn("other", other)
-            .select("doc_id", "component", "block", F.least("block", "other").alias("i"),
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("places"), packed],
+                                                 ["doc_id", "places", "shingles"])
+
+    sizes = classes.groupBy("band", "class").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    places = (classes.join(sizes, ["band", "class"]).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("band", "class", "blocks")).alias("places")))
+    rows = (docs.join(places, "doc_id").select("doc_id", "places", "text")
+            .mapInArrow(sets, places.select("doc_id", "places", F.lit(b"").alias("shingles")).schema)
+            .select("doc_id", F.explode("places").alias("place"), "shingles").select("doc_id", "place.*", "shingles")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("doc_id", "band", "class", "block", F.least("block", "other").alias("i"),
                     F.greatest("block", "other").alias("j"), "shingles"))
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
@@ -249,26 +254,20 @@ def candidate_links(docs: DataFrame, classes: DataFrame, words: int, bands: Size
         i, j = group["i"].iloc[0], group["j"].iloc[0]
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         ids, left = group["doc_id"].to_numpy(), group["block"].to_numpy() == i
-        bands_of = bands.of(np.array([len(s) for s in sets]))
-        out = []
-        for top in np.unique(bands_of):
-            near = (bands_of == top) | (bands_of == top - 1)
-            a, b = np.flatnonzero(near & left), np.flatnonzero(near & ~left)
-            if i == j and len(a) > 1:
-                linked = block_links([sets[k] for k in a], None, top, bands)
-                np.fill_diagonal(linked, False)
-                b = a
-            elif i != j and len(a) and len(b):
-                linked = block_links([sets[k] for k in a], [sets[k] for k in b], top, bands)
-            else:
-                continue
-            out += [(ids[a[r]], ids[b[c]], 0) for r, c in spanning_links(linked, i == j)]
-            out += [(ids[k], None, n) for k, n in zip(a, linked.sum(1)) if n]
-            if i != j:
-                out += [(ids[k], None, n) for k, n in zip(b, linked.sum(0)) if n]
+        a, b = np.flatnonzero(left), np.flatnonzero(~left)
+        if i != j and not (len(a) and len(b)):
+            return pd.DataFrame({"doc_id": [], "other": [], "n_links": []}).astype({"doc_id": int, "other": "Int64", "n_links": int})
+        linked = block_links([sets[k] for k in a], None if i == j else [sets[k] for k in b], group["band"].iloc[0], bands)
+        if i == j:
+            np.fill_diagonal(linked, False)
+            b = a
+        out = [(ids[a[r]], ids[b[c]], 0) for r, c in spanning_links(linked, i == j)]
+        out += [(ids[k], None, n) for k, n in zip(a, linked.sum(1)) if n]
+        if i != j:
+            out += [(ids[k], None, n) for k, n in zip(b, linked.sum(0)) if n]
         return pd.DataFrame(out, columns=["doc_id", "other", "n_links"]).astype({"other": "Int64"})
 
-    return rows.groupBy("component", "i", "j").applyInPandas(multiply, "doc_id long, other long, n_links long")
+    return rows.groupBy("band", "class", "i", "j").applyInPandas(multiply, "doc_id long, other long, n_links long")
 
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
