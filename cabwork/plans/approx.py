@@ -48,13 +48,15 @@ def approx_top_routes(yellow: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def stratified_trip_sample(yellow: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; repeatable per seed.
+    """Each row kept with probability ``fraction``; repeatable per seed.
 
     Independent draws give every pickup month its proportional share in
-    expectation, with no per-month driver bookkeeping; the draw is seeded
-    per input split, so the same seed over the same files keeps the same rows.
+    expectation, with no per-month driver bookkeeping. ``yellow`` is read from
+    Parquet files: a row's draw is a hash of the seed, its file's name and its
+    place in the file, however the files are split into tasks.
     """
-    return yellow.where(F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return yellow.where(draw < F.lit(int(fraction * (1 << 30))))
 
 
 def approx_distinct_bases_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,10 +51,9 @@ def pending_months(runs: DataFrame, first: str = "2019-01", last: str = "2021-07
             .select("service", F.explode(F.sequence(
                 F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01")),
                 F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    on_first_day = F.col("logical_date") == F.col("logical_date").cast("date").cast("timestamp_ntz")
-    per_month = (distinct_runs(runs).where(on_first_day & (F.dayofmonth("logical_date") == 1))
+    per_month = (distinct_runs(runs).where(F.dayofmonth("logical_date") == 1)
                  .groupBy("service", F.col("logical_date").cast("date").alias("month"))
-                 .agg(F.bool_or(loaded_try()).alias("loaded"),
+                 .agg(F.coalesce(F.bool_or(loaded_try()), F.lit(False)).alias("loaded"),
                       F.bool_or(F.col("state") == "running").alias("running")))
     out = grid.join(per_month, on=["service", "month"], how="left")
     reason = (F.when(F.col("running"), F.lit("running"))
@@ -69,10 +68,10 @@ WITH g AS (SELECT s.service, CAST(m AS DATE) AS month
            FROM (VALUES ('yellow'), ('green'), ('fhv')) s(service),
                 generate_series(DATE '2019-01-01', DATE '2021-07-01', INTERVAL 1 MONTH) t(m)),
 r AS (SELECT service, CAST(logical_date AS DATE) AS month,
-             bool_or(state = 'success' AND http_status = 200) AS loaded,
+             coalesce(bool_or(state = 'success' AND http_status = 200), false) AS loaded,
              bool_or(state = 'running') AS running
       FROM (SELECT DISTINCT * FROM ingest_runs)
-      WHERE logical_date = CAST(CAST(logical_date AS DATE) AS TIMESTAMP) AND day(logical_date) = 1
+      WHERE day(logical_date) = 1
       GROUP BY 1, 2)
 SELECT g.service, g.month,
        CASE WHEN r.running THEN 'running' WHEN r.loaded IS NOT NULL THEN 'failed' ELSE 'never_tried' END

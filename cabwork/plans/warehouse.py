@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwork import tables
-from cabwork.sinks.writers import ensure_database
+from cabwork.sinks.writers import ensure_database, replace_table
 
 
 def register_external_table(spark: SparkSession, table: str, path: str,
@@ -27,6 +27,8 @@ def register_external_table(spark: SparkSession, table: str, path: str,
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     opts = "".join(f", '{k}' '{v}'" for k, v in (options or {}).items())
     spark.sql(f"CREATE TABLE {table} USING {fmt} OPTIONS ('path' '{path}'{opts})")
+    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = '# Partition Information'").count():
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
 
 
@@ -53,15 +55,13 @@ def partitioned_clustered_copy(df: DataFrame, ts_col: str, cluster_col: str, tab
                                date_col: str = "pickup_date") -> DataFrame:
     """Create or replace ``table``: ``df`` plus ``date_col``, partitioned by day, clustered."""
     spark = df.sparkSession
-    ensure_database(spark, table)
     rows = df.withColumn(date_col, F.col(ts_col).cast("date"))
-    laid_out = clustered_layout(df, ts_col, cluster_col, date_col)
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(date_col).saveAsTable(table))
+    replace_table(clustered_layout(df, ts_col, cluster_col, date_col), table, [date_col])
     return spark.table(table).select(*rows.columns)
 
 
 FHV_EXTERNAL_TABLE = "trips_data_all.external_fhv_tripdata_parquet"
+FHV_COUNTED_TABLE = "trips_data_all.fhv_tripdata_counted"
 FHV_PARTITIONED_TABLE = "trips_data_all.fhv_tripdata_partitioned_clustered"
 GREEN_PARTITIONED_TABLE = "trips_data_all.green_tripdata_partitioned_clustered"
 
@@ -87,8 +87,9 @@ FHV_PARTITIONED_CLUSTERED_SQL = "SELECT *, CAST(pickup_datetime AS DATE) AS pick
 
 def partitioned_row_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the partitioned copy; equals the external table's count."""
-    fhv_partitioned_clustered_job(spark, tables_dir)
-    return spark.table(FHV_PARTITIONED_TABLE).agg(F.count(F.lit(1)).alias("row_count"))
+    copy = partitioned_clustered_copy(tables.fhv(spark, tables_dir), "pickup_datetime", "dispatching_base_num",
+                                      FHV_COUNTED_TABLE)
+    return copy.agg(F.count(F.lit(1)).alias("row_count"))
 
 
 PARTITIONED_ROW_COUNT_SQL = EXTERNAL_ROW_COUNT_SQL

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabwork.session import output_root
+
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace, under ``path``, only the partitions the rows of ``df`` fall in."""
@@ -39,6 +41,15 @@ def ensure_database(spark: SparkSession, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
 
 
+def table_files(spark: SparkSession, table: str) -> str:
+    """Folder of a table's files, the same in every session.
+
+    A catalog kept in memory forgets its tables when a session ends. With a
+    fixed folder, the next session replaces the files it finds there.
+    """
+    return f"{output_root(spark)}/tables/{table.replace('.', '/')}"
+
+
 def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None = None,
                   rebalance: bool = False) -> None:
     """Replace a catalog table's schema and rows.
@@ -51,7 +62,8 @@ def replace_table(df: DataFrame, table: str, partition_cols: list[str] | None =
     ensure_database(df.sparkSession, table)
     if partition_cols and rebalance:
         df = rebalanced(df, partition_cols)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("path", table_files(df.sparkSession, table)))
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.saveAsTable(table)

@@ -41,9 +41,6 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Timestamp text: 'yyyy-MM-dd HH:mm:ss'.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# A comma followed by an even number of double quotes up to the end of the
-# line, that is a comma outside quotes.
-UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Year and month in a file name: the first '_YYYY-MM'.
 NAME_MONTH = r"_([0-9]{4})-([0-9]{2})"
 
@@ -56,9 +53,17 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a line, split on commas outside double quotes."""
+    """Raw fields of a line, split on commas outside double quotes.
+
+    Quotes cut the line into pieces, and counted from the end every other piece
+    lies outside quotes. Its commas become line ends, which no line contains.
+    So the time grows with the length of the line, however many quotes it has.
+    """
+    from_end = F.reverse(F.split(line, '"', -1))
+    marked = F.reverse(F.transform(from_end, lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece)))
     return (F.when(F.instr(line, '"') == 0, F.split(line, ",", -1))
-            .otherwise(F.split(line, UNQUOTED_COMMA, -1)))
+            .otherwise(F.split(F.array_join(marked, '"'), "\n", -1)))
 
 
 def unquote(field: Column) -> Column:

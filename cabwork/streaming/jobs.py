@@ -26,6 +26,9 @@ from cabwork.session import checkpoint_root, output_root
 from cabwork.sinks.writers import replace_dataset, write_partitions
 from cabwork.sources import landed
 
+# The file source skips files much older than the newest one; late files count here.
+ANY_AGE = "36500d"
+
 LANDED_LINES_DDL = "file_path string, line_no bigint, line string"
 
 
@@ -33,10 +36,11 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its files (``<tables_dir>/<name>.parquet``)."""
     schema = tables.read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # As a pattern, the path matches a single file and a folder of part files alike.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_result_path(spark: SparkSession, job: str, tables_dir: str, out_root: str | None = None) -> str:
@@ -223,6 +227,7 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, lake_path: str, qu
     """
     checkpoint = checkpoint or stream_checkpoint(spark, "incremental_ingest", lake_path)
     stream = (spark.readStream.schema(LANDED_LINES_DDL)
+              .option("maxFileAge", ANY_AGE)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     query = (stream.writeStream
              .foreachBatch(lambda b, i: load_landed_batch(b, i, lake_path, quarantine_path))
