@@ -22,9 +22,8 @@ ID = "urn:x-capture:"
 HEX_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def base32_sha1(text: Column) -> Column:
-    """SHA-1 of the UTF-8 bytes in upper-case base32: four letters for every five hex digits."""
-    digits = F.sha1(text)
+def base32(digits: Column) -> Column:
+    """Forty hex digits in upper-case base32: four letters for every five digits."""
     parts = [F.lpad(F.conv(F.substring(digits, k, 5), 16, 32), 4, "0") for k in range(1, 41, 5)]
     return F.translate(F.concat(*parts), HEX_DIGITS, BASE32)
 
@@ -44,11 +43,14 @@ def write_archives(captures: DataFrame, path: str) -> None:
     only the HTTP header. A null payload is empty. Characters that would break
     a header line are percent-encoded in the URL. ``capture_id`` is unique.
     """
-    rows = (captures.withColumn("payload", F.coalesce("payload", F.lit("")))
-            .withColumn("digest", base32_sha1(F.col("payload"))))
-    first = rows.groupBy("digest").agg(F.min("capture_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = rows.select("capture_id", "digest").join(first, "digest").where("capture_id != first_id")
-    rows = rows.join(copies.select("capture_id", "first_id"), "capture_id", "left")
+    total = captures.agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + 600)).first()[0] or 0
+    # Payloads are shuffled once: the partitions of the join below become the files.
+    files = max(1, ceil(total / FILE_BYTES))
+    rows = captures.withColumns({"payload": F.coalesce("payload", F.lit("")), "sha1": F.sha1(F.coalesce("payload", F.lit("")))})
+    ids = rows.select("capture_id", "sha1")
+    first = ids.groupBy("sha1").agg(F.min("capture_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    copies = ids.join(first, "sha1").where("capture_id != first_id").select("capture_id", "first_id")
+    rows = rows.repartition(files, "capture_id").join(copies.repartition(files, "capture_id"), "capture_id", "left")
     size = F.octet_length("payload").cast("string")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), size,
                     F.lit(END * 2))
@@ -60,16 +62,14 @@ def write_archives(captures: DataFrame, path: str) -> None:
         F.lit(f"WARC/1.1{END}WARC-Type: "), F.when(F.col("first_id").isNull(), "response").otherwise("revisit"),
         F.lit(f"{END}WARC-Record-ID: <{ID}"), F.col("capture_id").cast("string"), F.lit(f">{END}WARC-Target-URI: "), url,
         F.lit(f"{END}WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        F.lit(f"{END}WARC-Payload-Digest: sha1:"), F.col("digest"),
+        F.lit(f"{END}WARC-Payload-Digest: sha1:"), base32(F.col("sha1")),
         F.coalesce(F.concat(F.lit(f"{END}WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                                   f"{END}WARC-Refers-To: <{ID}"), F.col("first_id").cast("string"), F.lit(">")), F.lit("")),
         F.lit(f"{END}Content-Type: application/http;msgtype=response{END}Content-Length: "),
         F.octet_length(block).cast("string"), F.lit(END * 2))
     # Every record ends with two line ends, so a text file with that separator is a WARC file.
     records = rows.select(F.concat(head, block).alias("value"))
-    total = captures.agg(F.sum(F.octet_length("payload") + 600)).first()[0] or 0
-    (records.repartition(max(1, ceil(total / FILE_BYTES)))
-     .write.option("lineSep", END * 2).option("compression", "gzip").text(path))
+    records.write.option("lineSep", END * 2).option("compression", "gzip").text(path)
 
 
 def records_of(content: bytes) -> Iterator[dict]:
