@@ -10,6 +10,8 @@ plans stay small.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                   .agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("c")).first()["c"])
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
-def bfs_hops(edges: DataFrame, start: int, max_hops: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, start: int) -> DataFrame:
     """Fewest edges from ``start`` to every reachable node: ``node, hops``.
 
     One join per hop level with the frontier; visited nodes are removed with
@@ -80,7 +84,7 @@ def bfs_hops(edges: DataFrame, start: int, max_hops: int = 10_000) -> DataFrame:
     visited = _cut(spark.range(1).select(F.lit(start).cast("bigint").alias("node"),
                                          F.lit(0).alias("hops")))
     frontier = visited
-    for level in range(1, max_hops + 1):
+    for level in count(1):
         reached = (frontier.join(pairs, frontier["node"] == pairs["src"]).select(F.col("dst").alias("node"))
                    .distinct().join(visited, on="node", how="left_anti")
                    .withColumn("hops", F.lit(level)))

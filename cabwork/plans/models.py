@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwork import tables
@@ -45,24 +45,29 @@ def _split(df: DataFrame, seed: int) -> DataFrame:
 
 
 def _categorical(cols: list[str]) -> list:
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cols]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cols], outputCols=[f"{c}_oh" for c in cols],
-                                handleInvalid="keep"))
-    return stages
+    indexed, encoded = [f"{c}_ix" for c in cols], [f"{c}_oh" for c in cols]
+    return [StringIndexer(inputCols=cols, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")]
 
 
 def _fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], label: str,
-                   prediction: str) -> DataFrame:
-    """Fit a ridge-regularised linear model on train rows; score every row."""
+                   prediction: str, clean: Column) -> DataFrame:
+    """Fit a ridge-regularised linear model on the ``clean`` train rows; score every row."""
     stages = _categorical(categorical)
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric,
                                   outputCol="features", handleInvalid="skip"))
     stages.append(LinearRegression(featuresCol="features", labelCol=label, predictionCol=prediction,
                                    regParam=0.01, elasticNetParam=0.0, maxIter=50))
-    model = Pipeline(stages=stages).fit(df.where(F.col("is_train")))
+    model = Pipeline(stages=stages).fit(df.where(F.col("is_train") & clean))
     return model.transform(df)
 
 
+def _miles() -> Column:
+    """Distance as the models see it: a misread meter counts as 0 or as 100 miles."""
+    bounded = F.greatest(F.lit(0.0), F.least(F.lit(100.0), "trip_distance"))
+    return F.when(F.col("trip_distance").isNotNull(), bounded).alias("miles")
+
+
 def _time_features(ts: str) -> list:
     return [F.hour(ts).cast("string").alias("pickup_hour"),
             F.dayofweek(ts).cast("string").alias("weekday")]
@@ -73,18 +78,19 @@ def tip_model(yellow: DataFrame, zones: DataFrame, seed: int = 7) -> DataFrame:
 
     Features: pickup and drop-off zone and borough, pickup hour, weekday,
     distance and fare.  Columns: the inputs, ``tip_amount``, ``predicted_tip``.
+    Trips with an implausible fare, tip or distance are scored but not
+    learned from; only trips that lack a fare or distance have no score.
     """
-    card = yellow.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0)
-                        & (F.col("tip_amount") >= 0) & (F.col("trip_distance") > 0)
-                        & (F.col("trip_distance") <= 100))
+    clean = (F.col("fare_amount") > 0) & (F.col("tip_amount") >= 0) & F.col("trip_distance").between(0.01, 100)
+    card = yellow.where(F.col("payment_type") == 1)
     rows = join_zone_pair(card, zones, keep=("Borough",))
     rows = rows.select(F.col("PULocationID").cast("string").alias("pu"),
                        F.col("DOLocationID").cast("string").alias("do"),
                        "pickup_borough", "dropoff_borough", *_time_features("tpep_pickup_datetime"),
-                       "trip_distance", "fare_amount", "tip_amount")
+                       "trip_distance", _miles(), "fare_amount", "tip_amount")
     scored = _fit_and_score(_split(rows, seed),
                             ["pu", "do", "pickup_borough", "dropoff_borough", "pickup_hour", "weekday"],
-                            ["trip_distance", "fare_amount"], "tip_amount", "predicted_tip")
+                            ["miles", "fare_amount"], "tip_amount", "predicted_tip", clean)
     return scored.where(~F.col("is_train")).select(
         F.col("pu").cast("bigint").alias("PULocationID"), F.col("do").cast("bigint").alias("DOLocationID"),
         "pickup_borough", "dropoff_borough", F.col("pickup_hour").cast("int").alias("pickup_hour"),
@@ -95,9 +101,11 @@ def tip_model(yellow: DataFrame, zones: DataFrame, seed: int = 7) -> DataFrame:
 def trip_duration_model(yellow: DataFrame, green: DataFrame, zones: DataFrame, seed: int = 7) -> DataFrame:
     """Expected trip minutes from zones, pickup hour, weekday and distance; held-out scores.
 
-    Trained on yellow and green trips with a clean duration (0 to 180
+    Learned from yellow and green trips with a clean duration (0 to 180
     minutes) and a distance of 0 to 100 miles; the service is a feature.
+    Every held-out trip with a distance is scored, whatever its duration.
     """
+    clean = F.col("minutes").between(0.01, 180) & F.col("trip_distance").between(0.01, 100)
     parts = []
     for df, service, pu, do in ((yellow, "yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
                                 (green, "green", "lpep_pickup_datetime", "lpep_dropoff_datetime")):
@@ -105,15 +113,13 @@ def trip_duration_model(yellow: DataFrame, green: DataFrame, zones: DataFrame, s
                                *_time_features(pu), "trip_distance",
                                trip_minutes(pu, do).alias("minutes")))
     rows = parts[0].unionByName(parts[1])
-    rows = rows.where((F.col("minutes") > 0) & (F.col("minutes") <= 180) & (F.col("trip_distance") > 0)
-                      & (F.col("trip_distance") <= 100))
     rows = join_zone_pair(rows, zones, keep=("Borough",))
     rows = rows.select("service", F.col("PULocationID").cast("string").alias("pu"),
                        F.col("DOLocationID").cast("string").alias("do"), "pickup_borough",
-                       "dropoff_borough", "pickup_hour", "weekday", "trip_distance", "minutes")
+                       "dropoff_borough", "pickup_hour", "weekday", "trip_distance", _miles(), "minutes")
     scored = _fit_and_score(_split(rows, seed),
                             ["service", "pu", "do", "pickup_borough", "dropoff_borough", "pickup_hour",
-                             "weekday"], ["trip_distance"], "minutes", "predicted_minutes")
+                             "weekday"], ["miles"], "minutes", "predicted_minutes", clean)
     return scored.where(~F.col("is_train")).select(
         "service", F.col("pu").cast("bigint").alias("PULocationID"),
         F.col("do").cast("bigint").alias("DOLocationID"), F.col("pickup_hour").cast("int").alias("pickup_hour"),
@@ -125,36 +131,39 @@ FORECAST_START = "2021-08-01 00:00:00"
 
 
 def zone_demand_forecast(yellow: DataFrame, green: DataFrame, fhv: DataFrame,
-                         start: str = FORECAST_START, weeks: int = 4) -> DataFrame:
+                         start: str = FORECAST_START, half_life: float = 4.0) -> DataFrame:
     """Hourly pickups per zone for the week from ``start``, all three feeds pooled.
 
-    The forecast for an hour is the mean pickups of the same zone at the
-    same hour of the week over the ``weeks`` weeks before ``start``, hours
-    without pickups counting 0.  One row per zone with history and hour.
+    The forecast for an hour is the weighted mean of the pickups of the same
+    zone at the same hour of all earlier weeks.  A week's weight halves
+    every ``half_life`` weeks back, and hours without pickups count 0.  One row
+    per hour and zone with any pickup before ``start``.
     """
-    t0 = dt.datetime.fromisoformat(start)
-    lo = F.lit(t0 - dt.timedelta(weeks=weeks)).cast("timestamp_ntz")
-    hi = F.lit(t0).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.fromisoformat(start)).cast("timestamp_ntz")
     pickups = (yellow.select(F.col("PULocationID").alias("zone"), F.col("tpep_pickup_datetime").alias("t"))
                .unionByName(green.select(F.col("PULocationID").alias("zone"),
                                          F.col("lpep_pickup_datetime").alias("t")))
                .unionByName(fhv.select(F.col("PUlocationID").alias("zone"), F.col("pickup_datetime").alias("t"))))
-    recent = pickups.where(F.col("zone").isNotNull() & (F.col("t") >= lo) & (F.col("t") < hi))
-    hour_of_week = (F.timestamp_diff("HOUR", lo, F.col("t")) % 168).cast("int")
-    profile = (recent.groupBy("zone", hour_of_week.alias("how"))
-               .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("expected")))
-    zones_seen = recent.select("zone").distinct()
-    grid = zones_seen.select("zone", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("how"))
-    out = grid.join(profile, on=["zone", "how"], how="left")
+    past = pickups.where(F.col("zone").isNotNull() & (F.col("t") < hi))
+    # Whole hours from the start of the pickup's hour to the forecast's start, from 1 up.
+    back = F.timestamp_diff("HOUR", F.date_trunc("HOUR", "t").cast("timestamp_ntz"), hi)
+    decay = 0.5 ** (1 / half_life)
+    weight = F.pow(F.lit(decay), F.floor((back - 1) / 168)) * (1 - decay)  # all weeks together weigh 1
+    profile = (past.groupBy("zone", F.pmod(-back, F.lit(168)).cast("int").alias("how"))
+               .agg(F.sum(weight).alias("expected"))
+               .groupBy("zone").agg(F.map_from_entries(F.collect_list(F.struct("how", "expected"))).alias("hours")))
+    out = profile.select("zone", "hours", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("how"))
     return out.select(F.col("zone").alias("location_id"),
                       F.timestamp_add("HOUR", F.col("how"), hi).alias("forecast_hour"),
-                      F.coalesce("expected", F.lit(0.0)).alias("expected_pickups"))
+                      F.coalesce(F.try_element_at("hours", F.col("how")), F.lit(0.0)).alias("expected_pickups"))
 
 
-def fare_anomaly_scores(yellow: DataFrame, threshold: float = 6.0) -> DataFrame:
+def fare_anomaly_scores(yellow: DataFrame, threshold: float = 6.0, route_trips: int = 30) -> DataFrame:
     """Score every yellow trip by how far its fare sits from similar trips.
 
-    Similar trips share a one-mile distance bucket and pickup hour; the
+    Similar trips share a one-mile distance bucket and pickup hour, and the
+    route (pickup and drop-off zone) if it has at least ``route_trips`` trips in
+    that bucket; on rarer routes they share bucket and hour only.  The
     expected fare is their median and the spread their median absolute
     deviation (both from mergeable quantile sketches).  ``fare_score`` is the
     distance from the median in robust standard deviations; ``flagged``
@@ -163,9 +172,14 @@ def fare_anomaly_scores(yellow: DataFrame, threshold: float = 6.0) -> DataFrame:
     keyed = yellow.withColumn("_bucket", distance_bucket()).withColumn(
         "_hour", F.hour("tpep_pickup_datetime"))
     keys = ["_bucket", "_hour"]
+    route = ["PULocationID", "DOLocationID", "_bucket"]
+    by_route = keyed.groupBy(*route).agg(
+        F.percentile_approx("fare_amount", 0.5, 1000).alias("_route_median"), F.count("fare_amount").alias("_n"))
+    by_route = by_route.where(F.col("_n") >= route_trips).drop("_n")
     med = keyed.groupBy(*keys).agg(F.percentile_approx("fare_amount", 0.5, 10_000).alias("_median"))
     # one row per (distance bucket, hour): at most 53 x 24 rows
-    with_med = keyed.join(F.broadcast(med), on=keys, how="left")
+    with_med = (keyed.join(F.broadcast(med), on=keys, how="left").join(by_route, on=route, how="left")
+                .withColumn("_median", F.coalesce("_route_median", "_median")))
     mad = (with_med.groupBy(*keys)
            .agg(F.percentile_approx(F.abs(F.col("fare_amount") - F.col("_median")), 0.5, 10_000).alias("_mad")))
     scored = with_med.join(F.broadcast(mad), on=keys, how="left")

@@ -103,9 +103,11 @@ def late_dropping_hourly_counts(stream: DataFrame, delay: str = "2 hours",
 
     A window is emitted once the watermark passes its end; rows arriving for
     a window already closed are dropped.  Event time is the wall-clock pickup
-    mapped to an instant, as watermarks require zoned timestamps.
+    mapped to an instant, as watermarks require zoned timestamps.  A pickup
+    dated in the future is an error: it is left out and moves no watermark.
     """
-    return (stream.withColumn("_event", ntz_as_instant(pickup)).withWatermark("_event", delay)
+    return (stream.withColumn("_event", ntz_as_instant(pickup))
+            .where(F.col("_event") <= F.current_timestamp()).withWatermark("_event", delay)
             .groupBy(F.window("_event", "1 hour").alias("w"), zone)
             .agg(F.count(F.lit(1)).alias("trips"))
             .select(instant_as_ntz("w.start").alias("window_start"), zone, "trips"))

@@ -1,5 +1,6 @@
 """Models: an exact fit against SQL, learned models against held-out baselines."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -30,29 +31,27 @@ def test_tip_model_beats_mean_on_held_out(spark, tables_dir):
 def test_duration_model_beats_mean_on_held_out(spark, tables_dir):
     scored = models.trip_duration_model_job(spark, tables_dir).cache()
     assert scored.where("service = 'green'").count() > 0
-    assert _rmse(scored, "minutes", "predicted_minutes") < 0.9 * _baseline_rmse(scored, "minutes")
-
-
-def test_demand_forecast_is_the_seasonal_mean(spark, tables_dir):
-    out = models.zone_demand_forecast_job(spark, tables_dir, start="2019-03-01 00:00:00")
-    rows = out.collect()
-    zones = {r.location_id for r in rows}
-    assert len(rows) == 168 * len(zones)
-    y = tables.yellow(spark, tables_dir)
-    g = tables.green(spark, tables_dir)
-    f = tables.fhv(spark, tables_dir)
-    hour = "2019-03-04 08:00:00"
+    assert scored.where("minutes > 180").count() > 0
+    usual = scored.where("minutes > 0 AND minutes <= 180")
+    assert _rmse(usual, "minutes", "predicted_minutes") < 0.9 * _baseline_rmse(usual, "minutes")
+
+
+def test_demand_forecast_weighs_all_earlier_weeks(spark, tables_dir):
+    start, decay = dt.datetime(2019, 3, 1), 0.5 ** 0.25
+    got = {(r.location_id, r.forecast_hour): r.expected_pickups for r in
+           models.zone_demand_forecast_job(spark, tables_dir, start=str(start)).collect()}
     expected = {}
-    for df, zc, tc in ((y, "PULocationID", "tpep_pickup_datetime"), (g, "PULocationID", "lpep_pickup_datetime"),
-                       (f, "PUlocationID", "pickup_datetime")):
-        for k in range(1, 5):
-            lo = F.lit(hour).cast("timestamp_ntz") - F.expr(f"INTERVAL {7 * k} DAYS")
-            hit = df.where((F.col(tc) >= lo) & (F.col(tc) < lo + F.expr("INTERVAL 1 HOUR")) & F.col(zc).isNotNull())
-            for r in hit.groupBy(zc).count().collect():
-                expected[r[0]] = expected.get(r[0], 0) + r[1] / 4
-    got = {r.location_id: r.expected_pickups for r in rows if str(r.forecast_hour) == hour}
-    for z in zones:
-        assert math.isclose(got[z], expected.get(z, 0.0), abs_tol=1e-12)
+    for df, zone, time in ((tables.yellow(spark, tables_dir), "PULocationID", "tpep_pickup_datetime"),
+                           (tables.green(spark, tables_dir), "PULocationID", "lpep_pickup_datetime"),
+                           (tables.fhv(spark, tables_dir), "PUlocationID", "pickup_datetime")):
+        for place, t in df.select(zone, time).collect():
+            if place is not None and t is not None and t < start:
+                hour, weeks = t.replace(minute=0, second=0, microsecond=0), 0
+                while hour < start:
+                    hour, weeks = hour + dt.timedelta(weeks=1), weeks + 1
+                expected[place, hour] = expected.get((place, hour), 0) + (1 - decay) * decay ** (weeks - 1)
+    assert len(got) == 168 * len({place for place, _ in expected})
+    assert all(math.isclose(v, expected.get(k, 0.0), abs_tol=1e-9) for k, v in got.items())
 
 
 def test_fare_anomaly_scores_cover_every_trip(spark, tables_dir):

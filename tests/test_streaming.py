@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,22 @@ def test_dedup_within_watermark(spark, tables_dir, scratch, split_dir):
     jobs._run_append(rows, out, ckpt)
     got = spark.read.parquet(out).select(*names(YELLOW_COLUMNS))
     assert _rows(got) == _rows(tables.yellow(spark, tables_dir).distinct())
+
+
+def test_late_drop_ignores_future_dates(spark, scratch):
+    # Arrivals made up for this test, one file each, in this order.
+    arrivals = [["2021-01-01 10:00", "2086-01-01 00:00"], ["2021-01-01 13:30"], ["2021-01-01 13:40"],
+                ["2021-01-01 10:30", "2021-01-01 12:10"], ["2021-01-01 20:00"]]
+    folder = Path(scratch) / f"arrivals-{uuid.uuid4().hex}"
+    for n, times in enumerate(arrivals):
+        rows = spark.createDataFrame([(t,) for t in times], "t string").select(
+            F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"), F.lit(7).cast("long").alias("PULocationID"))
+        rows.coalesce(1).write.parquet(str(folder / f"n{n}"))
+        for file in (folder / f"n{n}").glob("*.parquet"):
+            os.utime(file, (1_600_000_000 + 60 * n,) * 2)
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(folder / "n*"))
+    out, state = str(folder / "out"), str(folder / "state")
+    jobs._run_append(jobs.late_dropping_hourly_counts(stream), out, state)
+    got = {str(r.window_start)[11:16]: r.trips for r in spark.read.parquet(out).collect()}
+    # Spark drops rows by the watermark that the batch before last set: 11:30 when 10:30 arrives. The last hour stays open.
+    assert got == {"10:00": 1, "12:00": 1, "13:00": 2}
