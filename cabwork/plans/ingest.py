@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabwork import tables
@@ -348,11 +348,12 @@ def lake_backfill(lines: DataFrame, service: str, first: str, last: str, lake_pa
 
     The lake is partitioned by ``year`` and ``month`` of the file name; all
     pieces of a month are written together and a rerun replaces exactly the
-    months it loads.  Refused files and bad lines go to quarantine; the
+    months it loads; a month whose accepted files hold no good line becomes
+    empty.  Refused files and bad lines go to quarantine; the
     report lists refused files and months in range that have no file.
     """
     spark = lines.sparkSession
-    columns = {"yellow": YELLOW_COLUMNS, "fhv": FHV_COLUMNS}[service]
+    columns = SERVICE_COLUMNS[service]
     lo, hi = _month_int(first), _month_int(last)
     svc_lines = service_files(lines, service)
     files = landed.landed_files(svc_lines, check_month=True)
@@ -362,7 +363,14 @@ def lake_backfill(lines: DataFrame, service: str, first: str, last: str, lake_pa
     parsed = landed.parse_service(svc_lines, service, files)
     good = landed.good_rows(parsed).select(*names(columns), "year", "month")
     try:
-        write_partitions(good, lake_path, ["year", "month"])
+        # one row per month in range
+        months = files.where(F.col("refusal").isNull()).select("year", "month").distinct().collect()
+        written = Observation()
+        counts = [F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"{y}-{m}") for y, m in months]
+        write_partitions(good.observe(written, *counts) if counts else good, lake_path, ["year", "month"])
+        for year, month in months:
+            if not written.get[f"{year}-{month}"]:
+                replace_dataset(spark.createDataFrame([], ddl(columns)), f"{lake_path}/year={year}/month={month}")
         write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)),
                          quarantine_path)
         if report_path:
@@ -395,6 +403,14 @@ def fhv_lake_backfill_job(spark: SparkSession, tables_dir: str, first: str = "20
                          f"{root}/reports/lake_backfill/fhv")
 
 
+def green_lake_backfill_job(spark: SparkSession, tables_dir: str, first: str = "2019-01",
+                            last: str = "2021-07", out_root: str | None = None) -> DataFrame:
+    root = _out(spark, out_root)
+    return lake_backfill(tables.landed_lines(spark, tables_dir), "green", first, last,
+                         f"{root}/lake/green", f"{root}/quarantine/lake_backfill/green",
+                         f"{root}/reports/lake_backfill/green")
+
+
 def zone_snapshot(lines: DataFrame, lake_path: str) -> DataFrame:
     """Replace the lake's zone lookup with the newest landed snapshot."""
     spark = lines.sparkSession

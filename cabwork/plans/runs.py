@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwork import tables
+from cabwork.plans.ingest import landed_file_inventory
 
 FAILED_STATES = ["failed", "up_for_retry"]
 
@@ -100,6 +101,29 @@ FROM (SELECT DISTINCT * FROM ingest_runs) GROUP BY 1
 """
 
 
+def load_audit(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files on which the run log and the landed data disagree.
+
+    A file is usable if it is accepted and has a good data line. The log marks
+    a file as loaded by any successful try, whatever the fetch returned.
+    """
+    usable = landed_file_inventory(lines).select(
+        "file_path", F.when(F.col("accepted"), F.col("good_lines")).otherwise(0).alias("good_lines"))
+    loaded = (runs.where(F.col("state") == "success").groupBy("file_path")
+              .agg(F.max("started_at").alias("last_success"), F.lit(True).alias("marked")))
+    problem = (F.when(F.col("marked") & F.col("good_lines").isNull(), "not_landed")
+               .when(F.col("marked") & (F.col("good_lines") == 0), "unusable")
+               .when(F.col("marked").isNull() & (F.col("good_lines") > 0), "not_loaded"))
+    return (usable.join(loaded, "file_path", "full_outer").withColumn("problem", problem)
+            .where("problem IS NOT NULL")
+            .select("file_path", "problem", F.coalesce("good_lines", F.lit(0)).cast("bigint").alias("good_lines"),
+                    "last_success"))
+
+
+def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_audit(tables.ingest_runs(spark, tables_dir), tables.landed_lines(spark, tables_dir))
+
+
 def ingest_run_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_run_status(tables.ingest_runs(spark, tables_dir))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from cabwork import tables
 from cabwork.functions import month_start, payment_type_description, to_integer, to_numeric, trip_key
+from cabwork.functions.columns import PAYMENT_TYPES
 from cabwork.operators.zones import join_zone_pair
 from cabwork.schemas import STAGED_COLUMNS, names, struct
 from cabwork.sinks.writers import publish_view, replace_table
@@ -74,6 +75,17 @@ def stage_trips(trips: DataFrame, source: dict[str, str | None],
     return staged.limit(TEST_RUN_ROWS) if is_test_run else staged
 
 
+def stage_view_sql(table: str, source: dict[str, str | None], constants: dict[str, int] | None = None) -> str:
+    """The query of :func:`stage_trips` over all rows of ``table``, as text that a catalog can keep."""
+    parts = [f"coalesce(cast({source[c]} AS string), '')" for c in ("vendorid", "pickup_datetime")]
+    labels = " ".join(f"WHEN {code} THEN '{text}'" for code, text in PAYMENT_TYPES.items())
+    special = {"tripid": f"md5(concat_ws('-', {', '.join(parts)}))",
+               "payment_type_description": f"CASE {source['payment_type']} {labels} END"}
+    columns = [f"{special.get(name) or f'cast({source[name] or constants[name]} AS {dtype})'} AS {name}"
+               for name, dtype in STAGED_COLUMNS]
+    return f"SELECT {', '.join(columns)} FROM {table}"
+
+
 def stage_yellow(yellow: DataFrame, is_test_run: bool = True) -> DataFrame:
     return stage_trips(yellow, YELLOW_SOURCE, YELLOW_CONSTANTS, is_test_run)
 

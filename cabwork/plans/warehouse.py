@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwork import tables
-from cabwork.sinks.writers import ensure_database, replace_table
+from cabwork.plans.staging import GREEN_SOURCE, YELLOW_CONSTANTS, YELLOW_SOURCE, stage_view_sql
+from cabwork.schemas import PICKUP_COLUMN
+from cabwork.sinks.writers import ensure_database, replace_table, table_files
 
 
 def register_external_table(spark: SparkSession, table: str, path: str,
@@ -129,3 +131,54 @@ def preview_head(df: DataFrame, n: int = 5) -> DataFrame:
 
 def preview_head_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return preview_head(tables.yellow(spark, tables_dir), n)
+
+
+WAREHOUSE_TABLES = {"yellow": "default.yellow_tripdata", "green": "default.green_tripdata"}
+WAREHOUSE_VIEWS = {"yellow": "default.stage_yellow_tripdata", "green": "default.stage_green_tripdata"}
+
+
+def open_warehouse(spark: SparkSession) -> None:
+    """Make the warehouse's tables and staging views readable by name.
+
+    A shared catalog already knows them. One that lives in the session learns
+    of the tables from their folders.
+    """
+    for table in WAREHOUSE_TABLES.values():
+        if not spark.catalog.tableExists(table):
+            register_external_table(spark, table, table_files(spark, table))
+    queries = {"yellow": stage_view_sql(WAREHOUSE_TABLES["yellow"], YELLOW_SOURCE, YELLOW_CONSTANTS),
+               "green": stage_view_sql(WAREHOUSE_TABLES["green"], GREEN_SOURCE)}
+    for service, view in WAREHOUSE_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {queries[service]}")
+
+
+def build_warehouse(yellow: DataFrame, green: DataFrame) -> DataFrame:
+    """Replace both taxi tables, partitioned by pickup day, and the staging views over them.
+
+    Returns each relation's row count and exact sum of total amounts, read back by name.
+    """
+    spark = yellow.sparkSession
+    for service, trips in (("yellow", yellow), ("green", green)):
+        rows = trips.withColumn("pickup_date", F.col(PICKUP_COLUMN[service]).cast("date"))
+        replace_table(rows, WAREHOUSE_TABLES[service], ["pickup_date"], rebalance=True)
+    open_warehouse(spark)
+    out = None
+    for kind, relations in (("table", WAREHOUSE_TABLES), ("view", WAREHOUSE_VIEWS)):
+        for name in relations.values():
+            part = spark.table(name).agg(
+                F.lit(name.split(".")[1]).alias("relation"), F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("row_count"),
+                F.sum(F.col("total_amount").cast("decimal(38,9)")).cast("decimal(38,9)").alias("total_amount"))
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def warehouse_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_warehouse(tables.yellow(spark, tables_dir), tables.green(spark, tables_dir))
+
+
+WAREHOUSE_BUILD_SQL = " UNION ALL ".join(
+    f"SELECT '{relation}' AS relation, '{kind}' AS kind, count(*) AS row_count, "
+    f"sum(CAST(total_amount AS DECIMAL(38,9))) AS total_amount FROM {table}"
+    for relation, kind, table in (
+        ("yellow_tripdata", "table", "yellow_trips"), ("green_tripdata", "table", "green_trips"),
+        ("stage_yellow_tripdata", "view", "yellow_trips"), ("stage_green_tripdata", "view", "green_trips")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabwork import tables
 from cabwork.plans import quality, runs, staging, warehouse
 from cabwork.schemas import STAGED_COLUMNS
+from conftest import assert_rows_equal
 
 CASES = [
     (warehouse.external_row_count_job, warehouse.EXTERNAL_ROW_COUNT_SQL),
@@ -114,3 +115,22 @@ def test_global_shares_sum_to_one(spark):
     df = spark.createDataFrame([("a", 1), ("b", 3), (None, 4)], "k string, n long")
     got = {r.k: r.share for r in with_share(df, "n").collect()}
     assert got == {"a": 0.125, "b": 0.375, None: 0.5}
+
+
+def test_warehouse_reads_by_name_again(spark, tables_dir):
+    week = "{} >= TIMESTAMP_NTZ'2020-01-01' AND {} < TIMESTAMP_NTZ'2020-01-08'"
+    yellow = tables.yellow(spark, tables_dir).where(week.replace("{}", "tpep_pickup_datetime"))
+    green = tables.green(spark, tables_dir).where(week.replace("{}", "lpep_pickup_datetime"))
+    for _ in range(2):
+        got = {r.relation: (r.row_count, r.total_amount) for r in warehouse.build_warehouse(yellow, green).collect()}
+    assert got["yellow_tripdata"] == got["stage_yellow_tripdata"] and got["yellow_tripdata"][0] == yellow.count()
+    assert got["green_tripdata"] == got["stage_green_tripdata"] and got["green_tripdata"][0] == green.count()
+    for name in warehouse.WAREHOUSE_VIEWS.values():
+        spark.sql(f"DROP VIEW {name}")
+    for name in warehouse.WAREHOUSE_TABLES.values():
+        spark.sql(f"DROP TABLE {name}")  # the catalog of a new session may know none of them
+    warehouse.open_warehouse(spark)
+    for name, staged in (("yellow", staging.stage_yellow(yellow, False)), ("green", staging.stage_green(green, False))):
+        view = spark.table(warehouse.WAREHOUSE_VIEWS[name])
+        assert view.dtypes == staged.dtypes
+        assert_rows_equal(view.collect(), staged.collect())
