@@ -1,4 +1,4 @@
-"""Toxicity scores from two smoothed language models, one of toxic and one of ordinary text."""
+"""Toxicity scores from the expressions that toxic and ordinary texts use at different rates."""
 
 from __future__ import annotations
 
@@ -15,29 +15,27 @@ from cabwork.tables import read_table
 
 GRAM = 5
 BITS = 21
-DISCOUNT = 0.75
+#: Log of the odds, before any count, that an expression is as common in toxic as in ordinary texts.
+DOUBT = 8
 CLASSES = ["0", "1"]
 
 
 def log_ratio(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log of toxic over ordinary probability of each expression.
+    """Expected log of toxic over ordinary probability of each expression.
 
-    Kneser-Ney: every count gives up a discount, and what a class saves this
-    way is shared out by the counts of both classes together. The discount
-    covers what these shared counts lead to expect, twice over, and two standard
-    deviations of it. So only expressions that one class clearly prefers
-    speak; rare ones and those of a language say nothing.
+    An expression either tells the classes apart or is as common in both. What its
+    counts gain in likelihood by a rate for each class, against ``DOUBT``, says how
+    far to believe the first. So few counts speak softly, more speak louder, and
+    this holds for any share of toxic texts. Where a class is missing, nothing speaks.
     """
-    pooled = ordinary + toxic + 0.1
-    pooled /= pooled.sum()
-
-    def smoothed(counts: np.ndarray) -> np.ndarray:
-        total = max(counts.sum(), 1.0)
-        usual = total * pooled
-        kept = np.maximum(counts - DISCOUNT - 2 * usual - 2 * np.sqrt(usual), 0) / total
-        return kept + (1 - kept.sum()) * pooled
-
-    return np.log(smoothed(toxic) / smoothed(ordinary)).astype(np.float32)
+    totals = np.array([ordinary.sum(), toxic.sum()], float)
+    if not totals.all():
+        return np.zeros(len(toxic), np.float32)
+    shares = totals / totals.sum()
+    usual = [(ordinary + toxic) * share for share in shares]
+    gain = sum(n * np.log(np.maximum(n, 1) / np.maximum(u, 1e-9)) for n, u in zip((ordinary, toxic), usual, strict=True))
+    ratio = np.log((toxic / shares[1] + 0.5) / (ordinary / shares[0] + 0.5))
+    return (ratio / (1 + np.exp(np.minimum(DOUBT - gain, 50)))).astype(np.float32)
 
 
 def logistic_line(x: np.ndarray, positive: np.ndarray, total: np.ndarray) -> tuple[float, float]:

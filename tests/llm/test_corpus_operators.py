@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabwork.llm import hash_forest, mixing, ngram_join, packing, repeats, sharding, threshold_topk, warc
+from cabwork.llm import hash_forest, mixing, ngram_join, packing, repeats, sharding, threshold_topk, toxicity, warc
 
 WORDS = [f"w{k}" for k in range(400)]
 DOCS = "doc_id long, text string, source string"
@@ -110,3 +110,19 @@ def test_archive_round_trip(spark, tmp_path):
 def test_loser_tree_merges_runs():
     runs = [[1, 4, 4, 9], [], [0, 4], [2]]
     assert list(warc.LoserTree(runs)) == sorted(sum(runs, [])) and not list(warc.LoserTree([]))
+
+
+@pytest.mark.parametrize("share", [0.05, 0.3, 0.5, 0.8])
+def test_toxic_expressions_speak_at_any_share(share):
+    common = 1e6 * np.array([1 - share, share])
+    ratios = toxicity.log_ratio(*np.array([[common[0], 0, 0, 0, 0], [common[1], 1, 4, 16, 64]]))
+    assert abs(ratios[0]) < 1e-3 and (np.diff(ratios[1:]) > 0).all() and ratios[1] > 0 and ratios[4] > 2
+
+
+def test_balanced_labels_part_the_classes(spark):
+    # Texts made up for this test; "zorkig" stands for an insult.
+    random = np.random.default_rng(3)
+    rows = [(k, " ".join([*random.choice(WORDS, 30), *["zorkig"] * (k % 2)]), k % 2, k % 5 == 4) for k in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int, check boolean")
+    got = toxicity.toxicity_scores(texts, texts, ["doc_id"]).collect()
+    assert len(got) == 200 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got)
