@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from cabwork.llm.text_arrays import STEP, flat, mixed, pieces
 
 
-def gram_slots(texts: pa.Array, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of all n-grams of lower-cased characters, and where each text's slots begin.
+def gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all n-grams of lower-cased characters, and where each text's hashes begin.
 
     A space is put before and after each text. The last entry of the second
-    array is the number of slots.
+    array is the number of hashes.
     """
     texts = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     texts = pc.binary_join_element_wise(pa.scalar(" " * (n // 2), pa.large_string()), texts,
@@ -29,14 +29,19 @@ def gram_slots(texts: pa.Array, n: int, bits: int) -> tuple[np.ndarray, np.ndarr
     grams = np.zeros(max(len(chars) - n + 1, 0), np.uint64)
     for k in range(n):
         grams = grams * STEP + chars[k:len(grams) + k]
-    slots = (mixed(grams) >> np.uint64(64 - bits)).astype(np.int32)
     # The last n-1 places of a text would reach into the next one.
-    whole = np.ones(len(slots), bool)
+    whole = np.ones(len(grams), bool)
     for k in range(1, n):
         at = ends - k
-        whole[at[(at >= 0) & (at < len(slots))]] = False
+        whole[at[(at >= 0) & (at < len(grams))]] = False
     counts = np.maximum(np.diff(ends, prepend=0) - n + 1, 0)
-    return slots[whole], np.concatenate(([0], np.cumsum(counts)))
+    return mixed(grams[whole]), np.concatenate(([0], np.cumsum(counts)))
+
+
+def gram_slots(texts: pa.Array, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``gram_hashes``, with the first ``bits`` bits of each hash as its slot."""
+    hashes, starts = gram_hashes(texts, n)
+    return (hashes >> np.uint64(64 - bits)).astype(np.int32), starts
 
 
 def sums_per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -48,12 +53,11 @@ def sums_per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def class_counts(rows: DataFrame, n: int, bits: int, once_per_text: bool) -> DataFrame:
+def class_counts(rows: DataFrame, n: int, bits: int) -> DataFrame:
     """Occurrences of every n-gram slot per class: ``label``, ``slot``, ``n``.
 
     ``rows`` has a text and a non-null string ``label``. Every task adds up its
-    own texts first, so it sends each slot of a class once. With
-    ``once_per_text``, a slot counts once for each text that has it.
+    own texts first, so it sends each slot of a class once.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}
@@ -61,9 +65,6 @@ def class_counts(rows: DataFrame, n: int, bits: int, once_per_text: bool) -> Dat
             for piece in pieces(batch):
                 slots, starts = gram_slots(piece.column("text"), n, bits)
                 text = np.repeat(np.arange(len(piece)), np.diff(starts))
-                if once_per_text:
-                    keys = np.unique(text << bits | slots)
-                    text, slots = keys >> bits, keys & ((1 << bits) - 1)
                 labels = piece.column("label").dictionary_encode()
                 code = labels.indices.to_numpy()[text]
                 for k, label in enumerate(labels.dictionary.to_pylist()):

@@ -27,7 +27,7 @@ def predict_language(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> D
     that is null or has no letter is ``und`` with score 0, and so is every text
     when nothing is labelled. Of equally likely languages the first by name wins.
     """
-    labels, counts = count_matrix(class_counts(labelled.where("label is not null"), GRAM, BITS, False), BITS)
+    labels, counts = count_matrix(class_counts(labelled.where("label is not null"), GRAM, BITS), BITS)
     # The matrix has 2**16 rows for each known language.
     chances = docs.sparkSession.sparkContext.broadcast(
         np.log((counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)).T.astype(np.float32).copy())

@@ -9,26 +9,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwork.llm.grams import class_counts, count_matrix, gram_slots, sums_per_text
-from cabwork.llm.text_arrays import pieces
+from cabwork.llm.grams import gram_hashes, sums_per_text
+from cabwork.llm.storage import stored
+from cabwork.llm.text_arrays import mixed, pieces
 from cabwork.tables import read_table
 
 GRAM = 5
-BITS = 21
 #: Log of the odds, before any count, that an expression is as common in toxic as in ordinary texts.
 DOUBT = 8
-CLASSES = ["0", "1"]
 
 
-def log_ratio(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def expression_counts(labelled: DataFrame) -> DataFrame:
+    """How many ordinary and toxic texts have each expression: ``gram, ordinary, toxic``.
+
+    ``labelled`` has ``text`` and ``toxic``, 0 or 1. ``gram`` is a 64-bit hash.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                grams, starts = gram_hashes(piece.column("text"), GRAM)
+                text = np.repeat(np.arange(len(piece)), np.diff(starts))
+                _, once = np.unique(grams ^ mixed(text.astype(np.uint64) + np.uint64(1)), return_index=True)
+                found, at = np.unique(grams[once], return_inverse=True)
+                toxic = np.bincount(at, piece.column("toxic").to_numpy()[text[once]], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.bincount(at, minlength=len(found)) - toxic), pa.array(toxic)],
+                    ["gram", "ordinary", "toxic"])
+
+    return (labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "gram long, ordinary long, toxic long")
+            .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+
+
+def log_ratio(ordinary: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Expected log of toxic over ordinary probability of each expression.
 
+    ``totals`` are the sums of ordinary and of toxic counts over all expressions.
+
     An expression either tells the classes apart or is as common in both. What its
     counts gain in likelihood by a rate for each class, against ``DOUBT``, says how
     far to believe the first. So few counts speak softly, more speak louder, and
     this holds for any share of toxic texts. Where a class is missing, nothing speaks.
     """
-    totals = np.array([ordinary.sum(), toxic.sum()], float)
     if not totals.all():
         return np.zeros(len(toxic), np.float32)
     shares = totals / totals.sum()
@@ -56,20 +77,41 @@ def logistic_line(x: np.ndarray, positive: np.ndarray, total: np.ndarray) -> tup
     return float(line[0]), float(line[1])
 
 
+def expression_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all expressions of the labelled texts in rising order, and their log ratios.
+
+    Both end with an entry that stands for no expression.
+    """
+    counts = stored(expression_counts(labelled), "expression-counts")
+    totals = np.array([x or 0 for x in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()], float)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ratio = log_ratio(batch.column("ordinary").to_numpy(), batch.column("toxic").to_numpy(), totals)
+            yield pa.RecordBatch.from_arrays([batch.column("gram"), pa.array(ratio)], ["gram", "ratio"])
+
+    # 12 bytes for each distinct expression.
+    table = counts.mapInArrow(weigh, "gram long, ratio float").toArrow()
+    grams = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return (np.append(grams[order], np.uint64(2**64 - 1)), np.append(table["ratio"].to_numpy()[order], np.float32(0)))
+
+
 def evidence(docs: DataFrame, ratios, keep: list[str]) -> DataFrame:
     """Add ``evidence``: the text's log-likelihood ratio for every hundred expressions.
 
-    ``ratios`` is a broadcast table with one number for each expression slot.
+    ``ratios`` is a broadcast of ``expression_ratios``; other expressions say nothing.
     A text without characters has evidence 0.
     """
     schema = docs.select(*keep).withColumn("evidence", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ratios.value
+        known, ratio = ratios.value
         for batch in batches:
             for piece in pieces(batch):
-                slots, starts = gram_slots(piece.column("text"), GRAM, BITS)
-                sums = sums_per_text(table[slots].astype(np.float64), starts)
+                grams, starts = gram_hashes(piece.column("text"), GRAM)
+                at = np.searchsorted(known, grams)
+                sums = sums_per_text(np.where(known[at] == grams, ratio[at], 0).astype(np.float64), starts)
                 value = 100 * sums / np.maximum(np.diff(starts), 1)
                 yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), pa.array(value)],
                                                  [*keep, "evidence"])
@@ -82,21 +124,18 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, keep: list[str]) -> Da
 
     ``labelled`` has ``text``, ``toxic`` (0, 1 or null) and ``check``: rows
     where that is true don't count expressions but fix how evidence becomes a
-    chance. All labelled rows take part. The model has one number for each of
-    2**21 expression slots, whatever the corpus holds. Null and empty texts get
+    chance. All labelled rows take part. The model has one number for each
+    distinct expression of the labelled texts, so it grows with them. Null and empty texts get
     the score of a text that says nothing. Without usable labels every score
     is below 0.5.
     """
     sc = docs.sparkSession.sparkContext
     known = labelled.where(F.col("toxic").isin(0, 1)).select(
-        "text", F.col("toxic").cast("int").cast("string").alias("label"), "check")
-    found, counts = count_matrix(class_counts(known.where("not check"), GRAM, BITS, True), BITS)
-    by_class = {label: row for label, row in zip(found, counts, strict=True)}
-    none = np.zeros(1 << BITS)
-    ratios = sc.broadcast(log_ratio(*(by_class.get(c, none) for c in CLASSES)))
-    bins = (evidence(known.where("check"), ratios, ["label"])
+        "text", F.col("toxic").cast("int").alias("toxic"), "check")
+    ratios = sc.broadcast(expression_ratios(known.where("not check")))
+    bins = (evidence(known.where("check"), ratios, ["toxic"])
             .groupBy(F.round(F.greatest(F.least("evidence", F.lit(100)), F.lit(-100)), 1).alias("x"))
-            .agg(F.count("*").alias("total"), F.sum(F.col("label").cast("int")).alias("positive")).toPandas())
+            .agg(F.count("*").alias("total"), F.sum("toxic").alias("positive")).toPandas())
     slope, intercept = logistic_line(*(bins[c].to_numpy(float) for c in ("x", "positive", "total")))
     if not bins["total"].sum():
         slope, intercept = 1.0, -1.0

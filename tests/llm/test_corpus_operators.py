@@ -115,7 +115,8 @@ def test_loser_tree_merges_runs():
 @pytest.mark.parametrize("share", [0.05, 0.3, 0.5, 0.8])
 def test_toxic_expressions_speak_at_any_share(share):
     common = 1e6 * np.array([1 - share, share])
-    ratios = toxicity.log_ratio(*np.array([[common[0], 0, 0, 0, 0], [common[1], 1, 4, 16, 64]]))
+    counts = np.array([[common[0], 0, 0, 0, 0], [common[1], 1, 4, 16, 64]])
+    ratios = toxicity.log_ratio(*counts, counts.sum(1))
     assert abs(ratios[0]) < 1e-3 and (np.diff(ratios[1:]) > 0).all() and ratios[1] > 0 and ratios[4] > 2
 
 
@@ -126,3 +127,13 @@ def test_balanced_labels_part_the_classes(spark):
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int, check boolean")
     got = toxicity.toxicity_scores(texts, texts, ["doc_id"]).collect()
     assert len(got) == 200 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got)
+
+
+def test_every_expression_has_its_own_count(spark):
+    # 2500 texts of 1000 random letters have more distinct expressions than 2**21.
+    letters = np.random.default_rng(4).integers(97, 123, (2500, 1000), np.uint8)
+    texts = [bytes(x).decode() for x in letters]
+    rows = spark.createDataFrame([(t, k % 2) for k, t in enumerate(texts)], "text string, toxic int")
+    distinct = {t[k:k + 5] for t in (f"  {t}  " for t in texts) for k in range(len(t) - 4)}
+    known, ratio = toxicity.expression_ratios(rows)
+    assert len(distinct) > 1 << 21 and len(known) == len(ratio) == len(distinct) + 1
