@@ -76,7 +76,7 @@ class Windows:
         self.run = np.cumsum(new) - 1
         self.anchor = least[first]
         place = (np.arange(len(new)) - first[self.run]).astype(np.uint64)
-        self.content = mixed(np.add.reduceat(mixed(self.hashes + place), first)) >> np.uint64(33)
+        self.content = mixed(np.add.reduceat(mixed(self.hashes + place), first))
         self.text = np.searchsorted(self.offsets, self.at[first], "right") - 1
 
 
@@ -113,17 +113,17 @@ def without_repeats(docs: DataFrame, length: int, keep: tuple[str, ...] = ("doc_
                 _, one = np.unique(w.anchor ^ w.content ^ mixed(w.text.astype(np.uint64)), return_index=True)
                 one.sort()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(w.anchor[one].view(np.int64)), pa.array(w.content[one].astype(np.int32)),
+                    [pa.array(w.anchor[one].view(np.int64)), pa.array(w.content[one].view(np.int64)),
                      piece.column("doc_id").take(pa.array(w.text[one]))], ["anchor", "content", "doc_id"])
 
     same_anchor, same_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    met = (docs.select("doc_id", "text").mapInArrow(runs, "anchor long, content int, doc_id long")
+    met = (docs.select("doc_id", "text").mapInArrow(runs, "anchor long, content long, doc_id long")
            .withColumn("first_content", F.min("content").over(same_anchor))
            .withColumn("last_content", F.max("content").over(same_anchor))
            .withColumn("first_id", F.min("doc_id").over(same_run))
            .withColumn("whole", F.col("doc_id") > F.col("first_id"))
            .where(F.col("whole") | (F.col("first_content") != F.col("last_content")))
-           .select("doc_id", F.col("anchor").bitwiseXOR(F.col("content").cast("long")).alias("key"), "whole"))
+           .select("doc_id", F.col("anchor").bitwiseXOR(F.col("content")).alias("key"), "whole"))
     met = stored(met, "repeat-runs")
     by_document = met.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("whole"), F.col("key"))).alias("whole"),

@@ -5,6 +5,7 @@ import hashlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,12 @@ def test_repeats_match_brute_force(docs):
         assert (row.n_bytes, row.n_removed) == (len(text), sum(map(bool, gone)))
 
 
+def test_different_runs_have_different_contents():
+    letters = np.random.default_rng(5).integers(97, 123, (200_000, 50), np.uint8)
+    runs = repeats.Windows(pa.array([bytes(x).decode() for x in letters]), 50)
+    assert len(np.unique(runs.content)) == len(runs.content) == 200_000
+
+
 def test_mix_meets_its_targets(docs):
     placed, taken = mixing.mix(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
     sums = dict(taken.groupBy("source_no").agg(F.sum(F.col("last") - F.col("first"))).collect())
