@@ -94,7 +94,7 @@ def without_repeats(docs: DataFrame, length: int, keep: tuple[str, ...] = ("doc_
     """Drop every byte covered by a string of ``length`` bytes that also starts in a smaller ``doc_id``.
 
     Returns columns ``keep`` and ``n_bytes, n_removed, n_spans, kept``, the last with the remaining
-    bytes. Rows without a ``doc_id`` are left out.
+    bytes. Rows without a ``doc_id`` stay as they are.
     Overlapping strings count, strings are judged on the input, and none
     crosses documents. A null text is empty; texts under ``length`` bytes stay as
     they are.
@@ -104,7 +104,8 @@ def without_repeats(docs: DataFrame, length: int, keep: tuple[str, ...] = ("doc_
     anchor, as at the ends of a passage, the single strings meet as well.
     """
     # Both joins below read the same columns and rows, so the texts are shuffled once.
-    docs = docs.select(*dict.fromkeys(["doc_id", "text", *keep])).where("doc_id is not null")
+    docs = docs.select(*dict.fromkeys(["doc_id", "text", *keep]))
+    nameless, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +169,11 @@ def without_repeats(docs: DataFrame, length: int, keep: tuple[str, ...] = ("doc_
 
     counts = {c: F.lit(0).cast("long") for c in ("n_bytes", "n_removed", "n_spans")}
     schema = docs.select(*keep).withColumns({**counts, "kept": F.lit(b"")}).schema
-    return (docs.join(by_document, "doc_id", "left").join(single, "doc_id", "left").mapInArrow(cut, schema))
+    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    untouched = nameless.select(*keep, F.octet_length(whole).cast("long").alias("n_bytes"),
+                                *(counts[c].alias(c) for c in ("n_removed", "n_spans")), whole.alias("kept"))
+    return (docs.join(by_document, "doc_id", "left").join(single, "doc_id", "left").mapInArrow(cut, schema)
+            .unionByName(untouched))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

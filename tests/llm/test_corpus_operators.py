@@ -49,6 +49,13 @@ def test_repeats_match_brute_force(docs):
         assert (row.n_bytes, row.n_removed) == (len(text), sum(map(bool, gone)))
 
 
+def test_rows_without_id_keep_their_text(spark):
+    rows = [(1, "a" * 60), (None, "a" * 60), (None, "é"), (None, None)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 50).where("doc_id is null").collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == [
+        (0, 0, 0, b""), (2, 0, 0, "é".encode()), (60, 0, 0, b"a" * 60)]
+
+
 def test_different_runs_have_different_contents():
     letters = np.random.default_rng(5).integers(97, 123, (200_000, 50), np.uint8)
     runs = repeats.Windows(pa.array([bytes(x).decode() for x in letters]), 50)
