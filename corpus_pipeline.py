@@ -50,9 +50,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences.
+
+    Copies are gone by now, but a document can come up several times, whole or in part.
+    """
     return pack_documents(docs.select("doc_id", "source", word_count("text").alias("size"),
-                                      F.xxhash64("text").alias("cluster")))
+                                      F.col("doc_id").alias("cluster")))
 
 
 STAGES = [

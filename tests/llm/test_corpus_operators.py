@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cabwork.llm import hash_forest, mixing, ngram_join, packing, repeats, sharding, threshold_topk, toxicity, warc
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -87,6 +88,12 @@ def test_packing_keeps_copies_apart():
         assert sorted(offsets[k] for k in own)[0] == 0
 
 
+def test_turns_of_a_document_lie_in_different_sequences(spark):
+    turns = spark.createDataFrame([(1, "one two three", "a"), (1, "one two", "a"), (2, "four", "a")], DOCS)
+    got = corpus_pipeline.pack_sequences(spark, turns, "").where("doc_id = 1").collect()
+    assert len({r.bin_id for r in got}) == len(got) == 2
+
+
 def test_vector_search(spark):
     random = np.random.default_rng(2)
     rows = [(k, [float(x) for x in random.standard_normal(8)]) for k in range(300)]
