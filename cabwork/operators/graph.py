@@ -103,8 +103,9 @@ def label_propagation(edges: DataFrame, max_iter: int = 20, every: int = 5) -> D
     with the largest total edge weight among its neighbours (ties to the
     smallest label).  Every node also votes for its own label with weight 0,
     so a node without neighbours keeps its label and each round reads the
-    previous labels once.  Stops when no label changes, or after
-    ``max_iter`` rounds.
+    previous labels once.  Stops when no label changes; labels that still
+    change after ``max_iter`` rounds, or alternate, are an error.  ``every``
+    must be odd, so that labels which swap each round differ when compared.
     """
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct())
@@ -129,4 +130,6 @@ def label_propagation(edges: DataFrame, max_iter: int = 20, every: int = 5) -> D
             F.col("label") != F.col("_old"))
         if moved.isEmpty():
             break
+    else:
+        raise RuntimeError(f"labels still change or alternate after {max_iter} rounds")
     return labels

@@ -3,6 +3,7 @@
 from collections import deque
 
 import numpy as np
+import pytest
 
 from cabwork import tables
 from cabwork.plans import flows
@@ -61,6 +62,12 @@ def test_label_propagation_separates_two_groups(spark):
     assert labels[1] != labels[10]
 
 
+def test_alternating_labels_are_an_error(spark):
+    from cabwork.operators.graph import label_propagation
+    with pytest.raises(RuntimeError, match="alternate"):
+        label_propagation(spark.createDataFrame([(1, 2, 1.0)], "src long, dst long, weight double"))
+
+
 def test_communities_cover_every_zone_once(spark, tables_dir):
     edges = _edges(spark, tables_dir)
     nodes = {u for u, _ in edges} | {v for _, v in edges}
