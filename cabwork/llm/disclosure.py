@@ -46,28 +46,35 @@ def passes(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def cut_at(text: Column, pattern: Column | str) -> Column:
+    """A text cut at all matches: ``before, match, after`` for each; the last has no match and no ``after``.
+
+    The arrays are made outside of any lambda, so each is made once and not for each match.
+    """
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    gaps = F.split(text, pattern, -1)
+    return F.arrays_zip(gaps.alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                        F.slice(gaps, F.lit(2), F.length(text) + 1).alias("after"))
+
+
 def matches(text: Column, pattern: Column | str) -> Column:
-    """All matches from left to right: ``start, end, match, before, after``, null if there is none.
+    """All matches from left to right: ``start, end, match, before, after``.
 
     Places count code points from 0. ``before`` and ``after`` are the texts up to the neighbouring matches.
     Matches and the pieces between them take turns, so their lengths give the places.
     """
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    none = F.lit(None).cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.transform(found, lambda m, i: F.struct(m.alias("match"), F.get(gaps, i).alias("before"),
-                                                     F.get(gaps, i + 1).alias("after")))
+    none = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = (start + F.length(pair["match"])).cast("int")
-        span = F.struct(start.cast("int").alias("start"), end.alias("end"), pair["match"].alias("match"),
-                        pair["before"].alias("before"), pair["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def add(state: Column, cut: Column) -> Column:
+        start = state["at"] + F.length(cut["before"])
+        end = start + F.length(cut["match"])
+        span = F.struct(start.alias("start"), end.alias("end"), cut["match"].alias("match"),
+                        cut["before"].alias("before"), cut["after"].alias("after"))
+        return F.when(cut["match"].isNull(), state).otherwise(
+            F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
 
-    empty = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast(
-        "array<struct<start:int,end:int,match:string,before:string,after:string>>")).alias("spans"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(pairs, empty, add)["spans"]).otherwise(none)
+    found = F.aggregate(cut_at(text, pattern), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    return F.when(F.regexp_like(text, pattern if isinstance(pattern, Column) else F.lit(pattern)), found).otherwise(none)
 
 
 def surroundings(match: Column) -> Column:
@@ -104,7 +111,10 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """
     total = max(docs.count(), 2)
     held = entities.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
-    together = (entities.select("entity", F.xxhash64("words").alias("passage"), F.explode("words").alias("term"))
+    # A term needs several passages, and so does its entity.
+    often = (entities.groupBy("entity").agg(F.countDistinct(F.xxhash64("words")).alias("passages"))
+             .where(F.col("passages") >= PASSAGES).select("entity"))
+    together = (entities.join(often, "entity", "left_semi").select("entity", F.xxhash64("words").alias("passage"), F.explode("words").alias("term"))
                 .groupBy("entity", "term", "passage").agg(F.count("*").alias("n"))
                 .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("passages"))
                 .where(F.col("passages") >= PASSAGES).join(held, "entity").where(F.col("n_entity") < total))
@@ -119,9 +129,8 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
 
 def masked(text: Column, pattern: Column | str, new_text) -> Column:
     """``text`` with ``new_text(match)`` in place of each match."""
-    found = matches(text, pattern)
-    parts = F.transform(found, lambda m: F.concat(m["before"], new_text(m["match"])))
-    return F.coalesce(F.concat(F.array_join(parts, ""), F.element_at(found, -1)["after"]), text)
+    return F.array_join(F.transform(cut_at(text, pattern), lambda cut: F.concat(
+        cut["before"], F.when(cut["match"].isNull(), "").otherwise(new_text(cut["match"])))), "")
 
 
 def term_pattern(terms: Column) -> Column:
@@ -151,21 +160,23 @@ def sanitised(docs: DataFrame, keep: list[str]) -> DataFrame:
     by_row = (entities.select("row", "entity").distinct().join(by_entity, "entity").groupBy("row")
               .agg(F.array_distinct(F.flatten(F.collect_list("vague"))).alias("vague"),
                    F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
-    telling = matches(F.col("text"), term_pattern(F.concat("vague", "gone")))
     span = "array<struct<kind:string,start:int,end:int>>"
-    term_spans = F.when(F.size(F.concat("vague", "gone")) > 0, F.transform(
-        telling, lambda m: F.struct(F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"))))
-    clean = F.col("text")
-    for kind in KINDS:
-        clean = masked(clean, PATTERNS[kind], lambda m, kind=kind: F.when(passes(kind, m), F.lit(f"<{kind}>")).otherwise(m))
-    for terms_of, word in (("gone", ""), ("vague", "<term>")):
-        clean = F.when(F.size(terms_of) > 0, masked(clean, term_pattern(F.col(terms_of)), lambda m, word=word: F.lit(word))).otherwise(clean)
     with_data = (found.where(F.size("entities") > 0).join(by_row, "row", "left")
-                 .select("kept", F.concat(F.transform("entities", lambda e: F.struct(e["kind"], e["start"], e["end"])).cast(span),
-                                          F.coalesce(term_spans.cast(span), F.array().cast(span))).alias("spans"),
-                         clean.alias("clean_text")))
+                 .select("kept", "text", F.transform("entities", lambda e: F.struct(e["kind"], e["start"], e["end"])).cast(span).alias("spans"),
+                         *(F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("vague", "gone")))
+                 .withColumn("spans", F.when(F.size(F.concat("vague", "gone")) == 0, F.col("spans")).otherwise(F.concat(
+                     "spans", F.transform(matches(F.col("text"), term_pattern(F.concat("vague", "gone"))), lambda m: F.struct(
+                         F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"))))))
+                 .withColumn("clean_text", F.col("text")))
+    # One column after the other: nested in each other, they would repeat all work for each use.
+    for terms, word in (("gone", ""), ("vague", "<term>")):
+        with_data = with_data.withColumn("clean_text", F.when(F.size(terms) == 0, F.col("clean_text")).otherwise(
+            masked(F.col("clean_text"), term_pattern(F.col(terms)), lambda m, word=word: F.lit(word))))
+    for kind in KINDS:
+        with_data = with_data.withColumn("clean_text", masked(
+            F.col("clean_text"), PATTERNS[kind], lambda m, kind=kind: F.when(passes(kind, m), f"<{kind}>").otherwise(m)))
     without = found.where(F.size("entities") == 0).select("kept", F.array().cast(span).alias("spans"), F.col("text").alias("clean_text"))
-    return with_data.unionByName(without).select("kept.*", "spans", "clean_text")
+    return with_data.select("kept", "spans", "clean_text").unionByName(without).select("kept.*", "spans", "clean_text")
 
 
 def span_list(spans: Column) -> Column:
@@ -175,7 +186,7 @@ def span_list(spans: Column) -> Column:
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, with the terms that give it away."""
     found = sanitised(read_table(spark, tables_dir, "documents"), ["doc_id"])
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts,
                         F.sha2(span_list(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
