@@ -15,13 +15,35 @@ columns afterwards:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabwork.sources.landed import (DECIMAL_TEXT, INTEGER_TEXT, NULL_TOKENS, TIMESTAMP_TEXT,
                                     parse_value)
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the files below ``folder`` with their numbers: ``file_path, line_no, line``.
+
+    ``file_path`` is relative to ``folder`` and ``line_no`` counts from 1. Large files are read in splits
+    by many tasks: the lines of each split are counted, the counts before it are added up, and
+    a line's place in its split gives the rest. Empty files have no lines; line ends are ``\\n``.
+    """
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+             .select(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
+                     F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), "value"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
+    inside = F.regexp_replace("file", "^[a-z0-9]+:/*", "/")
+    base = re.sub("^[a-z0-9]+:/*", "/", folder).rstrip("/") + "/"
+    return (lines.join(splits, ["file", "split"])
+            .select(F.substr(inside, F.instr(inside, base) + len(base)).alias("file_path"),
+                    (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), F.col("value").alias("line")))
+
+
 def read_csv_text(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
     """All columns as text under their header names; null tokens become NULL."""
     raw = (spark.read.option("header", True).option("inferSchema", False).option("quote", '"')

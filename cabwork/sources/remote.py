@@ -3,23 +3,26 @@
 A manifest DataFrame ``(url, path)`` is spread over tasks; each task streams
 its files to their destination in chunks (never holding a file in memory),
 writes under a temporary name and renames into place, so a half-fetched file
-is never visible.  An HTTP or transfer error fails the task, and with it the
-job, after Spark's task retries: an error page is never taken for data.
+is never visible.  An error page is never taken for data: an HTTP or transfer
+error fails the job after Spark's task retries or, if asked, is recorded with its URL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-FETCH_SCHEMA = "url string, path string, bytes bigint, status int"
+FETCH_SCHEMA = "url string, path string, bytes bigint, status int, error string"
 CHUNK_BYTES = 8 * 1024 * 1024
 
 
-def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float = 300.0) -> DataFrame:
+def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float = 300.0,
+                record_errors: bool = False) -> DataFrame:
     """Fetch every ``url`` of the manifest to its ``path``; one result row per file.
 
     ``tasks`` sets how many fetches run in parallel (default: the session's
-    default parallelism, after a round-robin spread of the manifest).  The
+    default parallelism, after a round-robin spread of the manifest).  With
+    ``record_errors`` a file that can't be fetched gives a row with its ``error``, and the
+    others are fetched all the same.  The
     task function is self-contained, so executors need no copy of this
     package to run it.
     """
@@ -35,6 +38,8 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
         from pyarrow import fs as pafs
 
         def fetch_one(url, dest):
+            if dest.startswith("file:"):
+                dest = "file:///" + dest[5:].lstrip("/")
             if "://" in dest:
                 filesystem, path = pafs.FileSystem.from_uri(dest)
             else:
@@ -60,8 +65,13 @@ def fetch_files(manifest: DataFrame, tasks: int | None = None, timeout: float =
         for pdf in batches:
             rows = []
             for url, dest in zip(pdf["url"], pdf["path"]):
-                size, status = fetch_one(url, dest)
-                rows.append((url, dest, size, status))
-            yield pd.DataFrame(rows, columns=["url", "path", "bytes", "status"])
+                try:
+                    rows.append((url, dest, *fetch_one(url, dest), None))
+                except RuntimeError as err:
+                    if not record_errors:
+                        raise
+                    rows.append((url, dest, None, getattr(err.__cause__, "code", None), str(err)))
+            yield pd.DataFrame(rows, columns=["url", "path", "bytes", "status", "error"]).astype(
+                {"bytes": "Int64", "status": "Int32"})
 
     return manifest.select("url", "path").repartition(n).mapInPandas(fetch, FETCH_SCHEMA)
