@@ -95,7 +95,8 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("block")))
     begin = F.greatest(F.col("start"), F.col("block") * BLOCK)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK + F.col("take"))
-    taken = (parts.join(drawn_blocks(targets), ["source_no", "block"])
+    # The blocks grow with the corpus, but the planner takes the exploded table for a tiny one.
+    taken = (parts.join(drawn_blocks(targets).hint("merge"), ["source_no", "block"])
              .select("source_no", "start", "repeat", "shard", (begin - F.col("start")).alias("first"),
                      (end - F.col("start")).alias("last"))
              .where("first < last"))
