@@ -54,8 +54,8 @@ def csv_to_parquet(lines: DataFrame, out_path: str, quarantine_path: str) -> Dat
 
     Refused files (not .csv, bad header) and bad lines go to the quarantine
     dataset.  Each source file's rows are written as its own partition
-    (``source_file=...``), so a rerun replaces exactly the files it converts.
-    Returns the written rows.
+    (``source_file=...``), so a rerun replaces exactly the files it converts; one
+    landed again without a good line becomes empty.  Returns the written rows.
     """
     spark = lines.sparkSession
     yellow_lines = service_files(lines, "yellow")
@@ -69,6 +69,9 @@ def csv_to_parquet(lines: DataFrame, out_path: str, quarantine_path: str) -> Dat
         write_partitions(good, out_path, ["source_file"])
         write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)),
                          quarantine_path)
+        for path in files_without_rows(yellow_lines, files, spark.read.schema(QUARANTINE_DDL).parquet(quarantine_path)):
+            replace_dataset(spark.createDataFrame([], ddl(YELLOW_COLUMNS) + ", source_line bigint"),
+                            f"{out_path}/source_file={partition_name(path)}")
     finally:
         # a later run over newly landed files must not reuse this cache
         files.unpersist()
@@ -79,6 +82,20 @@ def csv_to_parquet(lines: DataFrame, out_path: str, quarantine_path: str) -> Dat
     return written.select(*names(YELLOW_COLUMNS), "source_file", "source_line")
 
 
+def files_without_rows(lines: DataFrame, files: DataFrame, quarantine: DataFrame) -> list[str]:
+    """Paths of accepted files all of whose data lines, if any, are in quarantine."""
+    data = lines.where("line_no > 1").groupBy("file_path").agg(F.count("*").alias("n"))
+    bad = quarantine.where("line_no is not null").groupBy("file_path").agg(F.count("*").alias("n_bad"))
+    empty = (files.where("refusal is null").select("file_path").join(data, "file_path", "left").join(bad, "file_path", "left")
+             .where("coalesce(n, 0) = coalesce(n_bad, 0)").select("file_path"))
+    return [r.file_path for r in empty.collect()]
+
+
+def partition_name(value: str) -> str:
+    """A partition value as its folder is named: characters that paths reserve become ``%`` and their code."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{}\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 def csv_to_parquet_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     root = _out(spark, out_root)
     return csv_to_parquet(tables.landed_lines(spark, tables_dir), f"{root}/parquet/yellow",
