@@ -18,8 +18,7 @@ from cabwork import tables
 from cabwork.schemas import (FHV_COLUMNS, SERVICE_COLUMNS, YELLOW_COLUMNS, ZONE_COLUMNS, ddl,
                              names)
 from cabwork.session import output_root
-from cabwork.sinks.writers import (append_table, create_empty_table, replace_dataset,
-                                   replace_table, write_partitions)
+from cabwork.sinks.writers import replace_dataset, replace_table, write_partitions
 from cabwork.sources import landed
 
 QUARANTINE_DDL = "file_path string, line_no bigint, reason string, column string"
@@ -235,7 +234,7 @@ def load_month_table(lines: DataFrame, month: str = "2021-01",
                      table: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Load every piece of one yellow month into table ``yellow_taxi_trip_YYYY_MM``.
 
-    A rerun replaces the table.  With pieces present but no acceptable
+    A rerun replaces the table; one that fails leaves the old rows.  With pieces present but no acceptable
     header among them the run fails; with no piece the table is empty.
     """
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
@@ -250,8 +249,7 @@ def load_month_table(lines: DataFrame, month: str = "2021-01",
         raise ValueError(f"no landed piece of {month} has a yellow header")
     parsed = landed.parse_service(pieces, "yellow", files, check_month=False)
     good = landed.good_rows(parsed).select(*names(YELLOW_COLUMNS))
-    create_empty_table(good, table)
-    append_table(good, table)
+    replace_table(good, table)
     if quarantine_path:
         write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)),
                          quarantine_path)
@@ -302,8 +300,8 @@ def load_trips_and_zones(lines: DataFrame, trip_file: str, zone_file: str | None
     """Load one yellow CSV and a zone lookup CSV into two tables, replacing both.
 
     ``index`` is the zero-based data row number of the file (line_no - 2), so
-    quarantined lines show as gaps.  The trips table is recreated empty with
-    the new schema, then all rows are appended in one write job.
+    quarantined lines show as gaps.  A load that fails leaves the old rows of
+    the table it was writing.
     """
     spark = lines.sparkSession
     trip_lines = lines.where(F.col("file_path") == trip_file)
@@ -317,19 +315,22 @@ def load_trips_and_zones(lines: DataFrame, trip_file: str, zone_file: str | None
         snapshot = spark.range(1).select(F.lit(zone_file).alias("file_path"))
     zones = parse_zone_file(lines, snapshot).select(*names(ZONE_COLUMNS))
     replace_table(zones, zones_table)
-    create_empty_table(trips, trips_table)
-    append_table(trips, trips_table)
+    replace_table(trips, trips_table)
     if quarantine_path:
         write_quarantine(landed.refused_files(files).unionByName(landed.bad_lines(parsed)),
                          quarantine_path)
     return spark.table(trips_table)
 
 
-def first_accepted_file(lines: DataFrame, service: str = "yellow") -> str | None:
-    """Path of the first (by name) accepted .csv file of a service."""
-    files = landed.landed_files(service_files(lines, service), check_month=False)
-    row = files.where(F.col("refusal").isNull()).agg(F.min("file_path").alias("p")).first()
-    return row["p"] if row else None
+def first_accepted_file(lines: DataFrame, service: str = "yellow", month: str = "2021-01") -> str | None:
+    """Path of the first accepted .csv file, by name, that has a good line.
+
+    Files of ``month`` come before those of any other month.
+    """
+    good = landed.good_rows(landed.parse_service(lines, service)).select(
+        (~landed.file_name(F.col("file_path")).contains(f"_{month}.")).alias("other_month"), "file_path")
+    first = good.agg(F.min(F.struct("other_month", "file_path")).alias("first")).first()["first"]
+    return first and first["file_path"]
 
 
 def load_trips_and_zones_job(spark: SparkSession, tables_dir: str, trip_file: str | None = None,
