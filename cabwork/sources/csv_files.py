@@ -1,10 +1,9 @@
 """Reading CSV files directly, with the same field rules as landed lines.
 
-Spark's CSV reader splits files across tasks and handles quoting
-(``"`` with doubled quotes inside).  It accepts one null token only and maps
-columns by position when given a schema, so these readers read every column
-as text under its header name, turn the null tokens into NULL, and type the
-columns afterwards:
+Spark's CSV reader accepts one null token only and maps the columns of all
+files by one header, so these readers split the lines themselves, many tasks
+to a large file, map every field by its own file's header, turn the null
+tokens into NULL, and type the columns afterwards:
 
 * :func:`read_csv_typed` applies a declared column list, matched by header
   name so files may order columns freely, and fails on a value that does not
@@ -20,8 +19,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabwork.operators.joins import broadcast_if_small
 from cabwork.sources.landed import (DECIMAL_TEXT, INTEGER_TEXT, NULL_TOKENS, TIMESTAMP_TEXT,
-                                    parse_value)
+                                    parse_value, split_fields, strip_cr, unquote)
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,12 +44,31 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), F.col("value").alias("line")))
 
 
-def read_csv_text(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
-    """All columns as text under their header names; null tokens become NULL."""
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("quote", '"')
-           .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
-    return raw.select(*[F.when(F.col(f"`{c}`").isin(list(null_tokens)), F.lit(None).cast("string"))
-                        .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+def read_csv_text(spark: SparkSession, path: str, null_tokens=NULL_TOKENS, required: list[str] | None = None) -> DataFrame:
+    """All columns as text under their header names; null tokens become NULL.
+
+    Each file's fields map by its own header, so files may order their columns differently. A column
+    that a file lacks is NULL there, or an error if it is ``required``. Blank lines are skipped; a short line
+    lacks its last fields and further fields of a long one are ignored.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_place"), strip_cr(F.col("value")).alias("_line")))
+    heads = (lines.where("_split = 0").groupBy("_file").agg(F.min_by("_line", "_place").alias("_line"), F.min("_place").alias("_first"))
+             .select("_file", "_first", F.transform(split_fields(F.col("_line")), unquote).alias("_header")))
+    headers = [r["_header"] for r in heads.select("_header").distinct().collect()]  # a few: most files share theirs
+    for header in headers:
+        if missing := [c for c in required or [] if c not in header]:
+            raise ValueError(f"header {header} lacks columns {missing}")
+    columns = list(dict.fromkeys(c for header in sorted(headers, key=len, reverse=True) for c in header))
+    data = (lines.join(broadcast_if_small(heads), "_file").where("(_split != 0 or _place != _first) and _line != ''")
+            .select("_header", split_fields(F.col("_line")).alias("_fields")))
+    texts = []
+    for name in columns:
+        place = F.array_position("_header", F.lit(name)).cast("int")
+        text = unquote(F.when(place > 0, F.try_element_at("_fields", place)))
+        texts.append(F.when(~text.isin(list(null_tokens)), text).alias(name))
+    return data.select(*texts)
 
 
 def type_columns(text: DataFrame, columns: list[tuple[str, str]], on_bad: str = "fail") -> DataFrame:
@@ -78,7 +97,7 @@ def type_columns(text: DataFrame, columns: list[tuple[str, str]], on_bad: str =
 def read_csv_typed(spark: SparkSession, path: str, columns: list[tuple[str, str]],
                    on_bad: str = "fail", null_tokens=NULL_TOKENS) -> DataFrame:
     """Read headed CSV files into the declared columns (see module doc)."""
-    return type_columns(read_csv_text(spark, path, null_tokens), columns, on_bad)
+    return type_columns(read_csv_text(spark, path, null_tokens, [c for c, _ in columns]), columns, on_bad)
 
 
 def infer_types(text: DataFrame) -> list[tuple[str, str]]:

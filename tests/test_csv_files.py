@@ -35,13 +35,14 @@ def test_typed_read_matches_line_parse(spark, tables_dir, yellow_csv):
     key = lambda r: tuple("" if v is None else str(v) for v in r)
     good = sorted((tuple(r) for r in got.where("_bad_column IS NULL").drop("_bad_column").collect()), key=key)
     expected = sorted((tuple(r) for r in want.collect()), key=key)
-    # the CSV reader pads or cuts lines with a wrong field count, so such lines may come out
+    # the reader pads or cuts lines with a wrong field count, so such lines may come out
     # as extra rows; every line the line parser accepts must come out identically
     remaining = list(good)
     for row in expected:
         assert row in remaining
         remaining.remove(row)
-    assert len(remaining) <= len(good) - len(expected)
+    short_or_long = landed.bad_lines(parsed).where("reason = 'field_count'").count()
+    assert len(remaining) <= short_or_long
 
 
 def test_typed_read_fails_on_bad_value(spark, yellow_csv):
