@@ -22,7 +22,9 @@ BLOCK_ROWS = 1024
 STRIP_CELLS = 1 << 22
 #: With more parts than this, a similar pair without an equal filled part is
 #: less likely than two equal 64-bit hashes.
-FEW_PARTS = 24
+FEW_PARTS = 60
+#: Rows of 64 bits in the filter that finds candidates' texts, however many there are.
+FILTER_ROWS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,6 +225,18 @@ def similar_documents(docs: DataFrame, words: int, similarity: Fraction) -> Data
                     F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")))
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and some others, without a shuffle of ``docs``.
+
+    Each id sets one bit by its hash. The bits are broadcast; they take at most ``FILTER_ROWS`` rows.
+    """
+    row = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_ROWS)).alias("_row")
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftrightunsigned(xxhash64(doc_id), 32), 64) as int))")
+    bits = ids.select(row, bit.alias("_bit")).groupBy("_row").agg(F.bit_or("_bit").alias("_bits"))
+    return (docs.withColumns({"_row": row, "_bit": bit}).join(F.broadcast(bits), "_row")
+            .where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(*docs.columns))
+
+
 def candidate_links(docs: DataFrame, classes: DataFrame, words: int, bands: SizeBands) -> DataFrame:
     """Links within candidate classes: ``doc_id, other, n_links``; ``other`` is null in rows that only count.
 
@@ -241,7 +255,7 @@ def candidate_links(docs: DataFrame, classes: DataFrame, words: int, bands: Size
     sizes = classes.groupBy("band", "class").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     places = (classes.join(sizes, ["band", "class"]).groupBy("doc_id")
               .agg(F.collect_list(F.struct("band", "class", "blocks")).alias("places")))
-    rows = (docs.join(places, "doc_id").select("doc_id", "places", "text")
+    rows = (likely_among(docs, classes).join(places, "doc_id").select("doc_id", "places", "text")
             .mapInArrow(sets, places.select("doc_id", "places", F.lit(b"").alias("shingles")).schema)
             .select("doc_id", F.explode("places").alias("place"), "shingles").select("doc_id", "place.*", "shingles")
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))

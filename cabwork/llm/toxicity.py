@@ -17,6 +17,8 @@ from cabwork.tables import read_table
 GRAM = 5
 #: Log of the odds, before any count, that an expression is as common in toxic as in ordinary texts.
 DOUBT = 8
+#: Labels that a model learns from at most.
+MAX_LABELS = 100_000
 
 
 def expression_counts(labelled: DataFrame) -> DataFrame:
@@ -148,11 +150,16 @@ def fold(doc_id: str, n: int):
     return F.crc32(F.col(doc_id).cast("string")) % n
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents to learn from, with their label; one in five is left out for testing."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """Documents to learn from, with their label; one in five is left out for testing.
+
+    At most ``max_labels`` labels take part, chosen by a hash of the id, so that they always fit a broadcast
+    and no text is shuffled to meet its label.
+    """
     docs = docs.select("doc_id", "text", fold("doc_id", 5).alias("part")).where("part != 0")
-    return (docs.join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-            .withColumn("check", F.col("part") == 4))
+    chosen = (labels.select("doc_id", "toxic").where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull())
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labels))
+    return docs.join(F.broadcast(chosen), "doc_id").withColumn("check", F.col("part") == 4)
 
 
 def document_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
