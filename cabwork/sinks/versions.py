@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 LOG_DDL = "number long, partition string, folder string"
 
 
-def version_log(spark: SparkSession, root: str) -> DataFrame:
-    """All switches so far: the ``folder`` holding a ``partition`` since load ``number``, null where it became empty."""
+def read_if_present(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet rows at ``path``; none if nothing was ever written there."""
     try:
-        return spark.read.schema(LOG_DDL).parquet(f"{root}/log")
+        return spark.read.schema(ddl).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], LOG_DDL)
+        return spark.createDataFrame([], ddl)
+
+
+def version_log(spark: SparkSession, root: str) -> DataFrame:
+    """All switches so far: the ``folder`` holding a ``partition`` since load ``number``, null where it became empty."""
+    return read_if_present(spark, f"{root}/log", LOG_DDL)
 
 
 def next_load(spark: SparkSession, root: str) -> tuple[int, str]:

@@ -23,7 +23,8 @@ from cabwork import tables
 from cabwork.functions.columns import instant_as_ntz, ntz_as_instant
 from cabwork.schemas import YELLOW_COLUMNS, names
 from cabwork.session import checkpoint_root, output_root
-from cabwork.sinks.writers import replace_dataset, write_partitions
+from cabwork.sinks.versions import read_if_present
+from cabwork.sinks.writers import append_dataset, replace_dataset, write_partitions
 from cabwork.sources import landed
 
 # The file source skips files much older than the newest one; late files count here.
@@ -43,14 +44,28 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def stream_result_path(spark: SparkSession, job: str, tables_dir: str, out_root: str | None = None) -> str:
-    """Result folder of one streaming job over one input folder.
+def stream_result_path(spark: SparkSession, job: str, tables_dir: str, table: str, out_root: str | None = None) -> str:
+    """Result folder of one streaming job over one stored table.
 
     Keyed by the input so that a stream over other tables never continues
-    another input's state or result.
+    another input's state or result. The files of the table are noted at each
+    run: while they all stay, the next run continues with the new ones; once
+    one of them is gone or replaced, it starts afresh in a new folder.
     """
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{out_root or output_root(spark)}/streams/{job}/{key}"
+    key = hashlib.sha1(f"{tables_dir.rstrip('/')}/{table}".encode()).hexdigest()[:12]
+    base = f"{out_root or output_root(spark)}/streams/{job}/{key}"
+    columns = ["path", "modificationTime", "length"]
+    present = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+               .load(tables.table_path(tables_dir, table)).select(*columns))
+    noted = read_if_present(spark, f"{base}/inputs", "run int, path string, modificationTime timestamp, length long")
+    run = noted.agg(F.max("run")).first()[0] or 0
+    current = noted.where(F.col("run") == run).select(*columns)
+    if not run or not current.join(present, columns, "left_anti").isEmpty():
+        run, current = run + 1, current.limit(0)
+    new = present.join(current, columns, "left_anti")
+    if not new.isEmpty():
+        append_dataset(new.select(F.lit(run).alias("run"), *columns), f"{base}/inputs")
+    return f"{base}/run-{run}"
 
 
 def stream_checkpoint(spark: SparkSession, job: str, result_path: str) -> str:
@@ -115,7 +130,7 @@ def late_dropping_hourly_counts(stream: DataFrame, delay: str = "2 hours",
 
 def stream_hourly_zone_counts_job(spark: SparkSession, tables_dir: str,
                                   out_root: str | None = None) -> DataFrame:
-    path = stream_result_path(spark, "hourly_zone_counts", tables_dir, out_root)
+    path = stream_result_path(spark, "hourly_zone_counts", tables_dir, "yellow_trips", out_root)
     agg = hourly_zone_counts(table_stream(spark, tables_dir, "yellow_trips"))
     _run_complete(agg, path, stream_checkpoint(spark, "hourly_zone_counts", path))
     return _read_result(spark, path)
@@ -123,7 +138,7 @@ def stream_hourly_zone_counts_job(spark: SparkSession, tables_dir: str,
 
 def stream_late_trip_drop_job(spark: SparkSession, tables_dir: str,
                               out_root: str | None = None) -> DataFrame:
-    path = stream_result_path(spark, "late_trip_drop", tables_dir, out_root)
+    path = stream_result_path(spark, "late_trip_drop", tables_dir, "yellow_trips", out_root)
     rows = late_dropping_hourly_counts(table_stream(spark, tables_dir, "yellow_trips"))
     _run_append(rows, path, stream_checkpoint(spark, "late_trip_drop", path))
     return _read_result(spark, path, "window_start timestamp_ntz, PULocationID bigint, trips bigint")
@@ -150,7 +165,7 @@ def dedup_stream(stream: DataFrame, columns: list[str] | None = None,
 
 
 def stream_dedup_trips_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    path = stream_result_path(spark, "yellow_dedup", tables_dir, out_root)
+    path = stream_result_path(spark, "yellow_dedup", tables_dir, "yellow_trips", out_root)
     rows = dedup_stream(table_stream(spark, tables_dir, "yellow_trips"), names(YELLOW_COLUMNS))
     _run_append(rows, path, stream_checkpoint(spark, "yellow_dedup", path))
     return _read_result(spark, path).select(*names(YELLOW_COLUMNS))
@@ -166,7 +181,7 @@ def base_running_totals(stream: DataFrame) -> DataFrame:
 
 def stream_base_running_totals_job(spark: SparkSession, tables_dir: str,
                                    out_root: str | None = None) -> DataFrame:
-    path = stream_result_path(spark, "base_running_totals", tables_dir, out_root)
+    path = stream_result_path(spark, "base_running_totals", tables_dir, "fhv_trips", out_root)
     _run_complete(base_running_totals(table_stream(spark, tables_dir, "fhv_trips")), path,
                   stream_checkpoint(spark, "base_running_totals", path))
     return _read_result(spark, path)
@@ -189,7 +204,7 @@ def run_alerts(stream: DataFrame, min_failures: int = 3) -> DataFrame:
 
 
 def stream_run_alerts_job(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    path = stream_result_path(spark, "run_alerts", tables_dir, out_root)
+    path = stream_result_path(spark, "run_alerts", tables_dir, "ingest_runs", out_root)
     _run_complete(run_alerts(table_stream(spark, tables_dir, "ingest_runs")), path,
                   stream_checkpoint(spark, "run_alerts", path))
     return _read_result(spark, path, "file_path string, failed_tries bigint, last_failure timestamp_ntz")

@@ -73,6 +73,20 @@ def test_base_running_totals(spark, tables_dir, scratch, compare):
                     FROM fhv_trips GROUP BY 1""")
 
 
+def test_replaced_table_is_read_afresh(spark, tmp_path):
+    # Trips made up for this test.
+    table, schema = tmp_path / "fhv_trips.parquet", "dispatching_base_num string, pickup_datetime timestamp_ntz"
+
+    def totals(mode, *bases):
+        rows = spark.createDataFrame([(b, None) for b in bases], schema)
+        rows.coalesce(1).write.mode(mode).parquet(str(table))
+        return {r[0]: r[1] for r in jobs.stream_base_running_totals_job(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+
+    assert totals("overwrite", "B1", "B1", "B2") == {"B1": 2, "B2": 1}
+    assert totals("append", "B1") == {"B1": 3, "B2": 1}
+    assert totals("overwrite", "B3", "B1") == {"B3": 1, "B1": 1}
+
+
 def test_run_alerts(spark, tables_dir, scratch, compare):
     out = jobs.stream_run_alerts_job(spark, tables_dir, out_root=os.path.join(scratch, "s4"))
     compare(out, """WITH r AS (SELECT DISTINCT * FROM ingest_runs)
