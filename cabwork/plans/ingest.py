@@ -327,9 +327,10 @@ def first_accepted_file(lines: DataFrame, service: str = "yellow", month: str =
 
     Files of ``month`` come before those of any other month.
     """
-    good = landed.good_rows(landed.parse_service(lines, service)).select(
-        (~landed.file_name(F.col("file_path")).contains(f"_{month}.")).alias("other_month"), "file_path")
-    first = good.agg(F.min(F.struct("other_month", "file_path")).alias("first")).first()["first"]
+    # grouped before the filter: pushed below the parse, it would repeat every field's expressions
+    files = landed.parse_service(lines, service).groupBy("file_path").agg(F.bool_or(F.col("bad_reason").isNull()).alias("good"))
+    other_month = ~landed.file_name(F.col("file_path")).contains(f"_{month}.")
+    first = files.where("good").agg(F.min(F.struct(other_month.alias("other_month"), "file_path")).alias("first")).first()["first"]
     return first and first["file_path"]
 
 
