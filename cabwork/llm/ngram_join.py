@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from cabwork.tables import read_table
 BLOCK_ROWS = 1024
 #: Cells of a dense strip of the incidence matrix.
 STRIP_CELLS = 1 << 22
-#: With more parts than this, a similar pair without an equal filled part is
-#: less likely than two equal 64-bit hashes.
-FEW_PARTS = 60
+#: Parts of a set for each that similar sets need: the more there are to spare, the more parts
+#: with one or two common shingles give no key, but the smaller all parts are.
+SPARE_PARTS = Fraction(6, 5)
 #: Rows of 64 bits in the filter that finds candidates' texts, however many there are.
 FILTER_ROWS = 1 << 20
 
@@ -60,25 +61,32 @@ class SizeBands:
             tops.append(int((tops[-1] + 1) / similarity))
         self.tops = np.array(tops)
         # Two sets of at most this size that are similar differ in fewer elements than there are parts.
-        self.parts = np.array([int((1 - similarity) / (1 + similarity) * 2 * t) + 1 for t in tops])
+        self.parts = np.array([ceil(SPARE_PARTS * (int((1 - similarity) / (1 + similarity) * 2 * t) + 1)) for t in tops])
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.tops, sizes)
 
+    def differences(self, sizes: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """In how many elements a set of each size can differ from a similar one that is no larger than ``band`` allows."""
+        low, high = self.similarity.numerator, self.similarity.denominator
+        return (high - low) * (sizes + np.minimum(self.tops[band], sizes * high // low)) // (high + low)
+
 
 def band_keys(sets: np.ndarray, starts: np.ndarray, bands: SizeBands, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys by which similar sets of a band meet, and the set of each key.
 
-    Hash values are cut into more equal parts than similar sets can differ in,
-    so at least one part is equal in both. The shingles of each filled part give
-    a key. Where a small set leaves a part empty, the equal part may be an empty
-    one, so its smallest shingles are keys too: similar sets share one of them.
+    Hash values are cut into more equal parts than similar sets can differ in.
+    If they can differ in d elements, all but d parts are equal in both. So the
+    fullest of the equal parts is among the d + 1 fullest of either set, and
+    only these give a key. Where a set fills no more than d parts, all equal
+    parts may be empty, so its smallest shingles are keys too: similar sets
+    share one of them.
     """
     sizes = np.diff(starts)
     band = bands.of(sizes) + step
-    parts = bands.parts[band]
+    parts, differ = bands.parts[band], bands.differences(sizes, band)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    keep = parts[owner] > 1
+    keep = differ[owner] > 0
     owner, values = owner[keep], sets[keep]
     if not len(owner):
         return np.zeros(0, np.uint64), owner
@@ -87,14 +95,18 @@ def band_keys(sets: np.ndarray, starts: np.ndarray, bands: SizeBands, step: int)
     new[1:] = (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
     first = np.flatnonzero(new)
     salt = mixed(band.astype(np.uint64) + np.uint64(1 << 32))
-    keys = mixed(np.add.reduceat(mixed(values), first) + mixed(part[first]) + salt[owner[first]])
-    filled = np.bincount(owner[first], minlength=len(sizes))
-    loose = (filled < parts) & (parts > 1) & (parts <= FEW_PARTS)
+    part_owner = owner[first]
+    keys = mixed(np.add.reduceat(mixed(values), first) + mixed(part[first]) + salt[part_owner])
+    filled = np.bincount(part_owner, minlength=len(sizes))
+    # Equal parts have equal keys, so ties in fullness fall alike in all sets.
+    fullest = np.lexsort((keys, -np.diff(first, append=len(owner)), part_owner))
+    rank = np.arange(len(first)) - (np.cumsum(filled) - filled)[part_owner]
+    fullest = fullest[rank <= differ[part_owner]]
     place = np.arange(len(sets)) - np.repeat(starts[:-1], sizes)
-    share = float(1 - bands.similarity)
-    low = loose[owner] & (place[keep] <= np.floor(sizes[owner] * share + 1e-9))
-    return (np.concatenate((keys, mixed(values[low] + salt[owner[low]] * np.uint64(3)))),
-            np.concatenate((owner[first], owner[low])))
+    most = sizes * (bands.similarity.denominator - bands.similarity.numerator) // bands.similarity.denominator
+    low = (filled <= differ)[owner] & (place[keep] <= most[owner])
+    return (np.concatenate((keys[fullest], mixed(values[low] + salt[owner[low]] * np.uint64(3)))),
+            np.concatenate((part_owner[fullest], owner[low])))
 
 
 def set_hashes(sets: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
@@ -197,7 +209,8 @@ def similar_documents(docs: DataFrame, words: int, similarity: Fraction) -> Data
                     found, owner = found[fresh[owner]], owner[fresh[owner]]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found.view(np.int64)), piece.column("doc_id").take(pa.array(owner)),
-                         pa.array((bands.of(np.diff(starts)) + step)[owner].astype(np.int32))], ["key", "doc_id", "band"])
+                         pa.array((bands.of(np.diff(starts)) + step)[owner].astype(np.int32)),
+                         pa.array(np.full(len(owner), step == 0))], ["key", "doc_id", "band", "is_own"])
 
     docs = docs.select("doc_id", "text")
     own = stored(docs.mapInArrow(summarise, "doc_id long, n_shingles long, h1 long, h2 long"), "shingle-hashes")
@@ -206,8 +219,10 @@ def similar_documents(docs: DataFrame, words: int, similarity: Fraction) -> Data
                      .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "shingle-sets")
 
     firsts = members.where("doc_id != first_id").select("doc_id", "first_id")
-    met = (docs.mapInArrow(keys, "key long, doc_id long, band int")
-           .withColumn("other", F.min("doc_id").over(Window.partitionBy("key"))).where("doc_id != other")
+    # The larger of two similar sets is in its own band; sets that only visit a band need not meet there.
+    met = (docs.mapInArrow(keys, "key long, doc_id long, band int, is_own boolean")
+           .withColumn("other", F.min(F.when(F.col("is_own"), F.col("doc_id"))).over(Window.partitionBy("key")))
+           .where("doc_id != other")
            .select("band", "doc_id", "other").distinct())
     for side in ("doc_id", "other"):
         met = (met.join(firsts.withColumnRenamed("doc_id", side), side, "left")

@@ -34,6 +34,42 @@ def test_similar_documents(docs):
     assert all(got[k][1] == k for k in (1, 2, 3, 4, 5, 17, 18, 19))
 
 
+def test_similar_sets_share_a_key():
+    random = np.random.default_rng(3)
+    for similarity in (Fraction(4, 5), Fraction(9, 10)):
+        bands = ngram_join.SizeBands(similarity)
+        for size in [*range(2, 60), 200, 700]:
+            both = random.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+            # As many differences as the similarity allows, dealt to both sides.
+            spare = int(size / similarity) - size
+            extra = random.integers(0, 1 << 63, spare, np.uint64) * np.uint64(2)
+            cut = random.integers(0, spare + 1)
+            sets = [np.sort(np.concatenate((both, x))) for x in (extra[:cut], extra[cut:])]
+            if not spare:
+                continue
+            starts = np.array([0, len(sets[0]), len(sets[0]) + len(sets[1])])
+            band = bands.of(np.diff(starts))
+            found = [ngram_join.band_keys(np.concatenate(sets), starts, bands, step) for step in (0, 1)]
+            keys = [set(found[band.max() - band[k]][0][found[band.max() - band[k]][1] == k].tolist()) for k in (0, 1)]
+            assert keys[0] & keys[1]
+
+
+def test_texts_that_share_a_few_lines_are_no_candidates(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    lines = [" ".join(f"line{k}word{j}" for j in range(14)) for k in range(12)]
+    rows = [(k, " ".join([*(f"own{x}" for x in random.integers(0, 1 << 40, 130)), *random.choice(lines, 3, False)]))
+            for k in range(600)]
+    rows.append((600, rows[0][1] + " more"))
+    seen = []
+    links = ngram_join.candidate_links
+    monkeypatch.setattr(ngram_join, "candidate_links", lambda docs, classes, *rest: (
+        seen.append(classes.groupBy("band", "class").count().agg(F.max("count")).first()[0]), links(docs, classes, *rest))[1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 5, Fraction(4, 5)).collect()}
+    assert got == {k: k for k in range(600)} | {600: 0}
+    assert seen[0] < 60
+
+
 def test_repeats_match_brute_force(docs):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     first = {}
