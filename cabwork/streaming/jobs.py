@@ -212,6 +212,10 @@ def stream_run_alerts_job(spark: SparkSession, tables_dir: str, out_root: str |
 
 # incremental loading of landed files ---------------------------------------------
 
+#: Size of the landed files that one batch loads.
+BATCH_BYTES = 256 << 20
+
+
 def load_landed_batch(batch: DataFrame, batch_id: int, lake_path: str, quarantine_path: str,
                       service: str = "yellow") -> None:
     """Parse one batch of landed files and add it to the lake and the quarantine.
@@ -234,18 +238,21 @@ def load_landed_batch(batch: DataFrame, batch_id: int, lake_path: str, quarantin
 
 
 def incremental_ingest(spark: SparkSession, landing_dir: str, lake_path: str, quarantine_path: str,
-                       checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the landed files not loaded before into the lake; return the lake rows.
 
     ``landing_dir`` holds landed files as Parquet files of
     ``(file_path, line_no, line)`` rows, each landed file wholly inside one
     Parquet file.  The stream's checkpoint records every file taken, so a
-    restart continues with the files that arrived since.
+    restart continues with the files that arrived since.  A batch takes files
+    up to ``BATCH_BYTES``, or ``max_files_per_trigger`` of them if given, so that
+    many small files don't each pay for a batch.
     """
     checkpoint = checkpoint or stream_checkpoint(spark, "incremental_ingest", lake_path)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (spark.readStream.schema(LANDED_LINES_DDL)
               .option("maxFileAge", ANY_AGE)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+              .option(*limit).parquet(landing_dir))
     query = (stream.writeStream
              .foreachBatch(lambda b, i: load_landed_batch(b, i, lake_path, quarantine_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

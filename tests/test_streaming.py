@@ -147,3 +147,18 @@ def test_late_drop_ignores_future_dates(spark, scratch):
     got = {str(r.window_start)[11:16]: r.trips for r in spark.read.parquet(out).collect()}
     # Spark drops rows by the watermark that the batch before last set: 11:30 when 10:30 arrives. The last hour stays open.
     assert got == {"10:00": 1, "12:00": 1, "13:00": 2}
+
+
+def test_small_landed_files_share_a_batch(spark, scratch):
+    root = os.path.join(scratch, f"landed-{uuid.uuid4().hex}")
+    header = ",".join(names(YELLOW_COLUMNS))
+    # Made-up trips, one in each file.
+    trip = "1,2019-0{0}-05 10:00:00,2019-0{0}-05 10:10:00,1,1.5,1,N,10,20,1,8.0,0.5,0.5,1.0,0.0,0.3,10.3,2.5"
+    for month in range(1, 7):
+        path = f"landing/yellow/2019/yellow_tripdata_2019-0{month}.csv"
+        rows = [(path, 1, header), (path, 2, trip.format(month))]
+        (spark.createDataFrame(rows, "file_path string, line_no long, line string").coalesce(1)
+         .write.mode("append").parquet(f"{root}/landing"))
+    got = jobs.incremental_ingest(spark, f"{root}/landing", f"{root}/lake", f"{root}/bad", f"{root}/checkpoint")
+    assert sorted(r.month for r in got.collect()) == [1, 2, 3, 4, 5, 6]
+    assert spark.read.parquet(f"{root}/lake").select("load_batch").distinct().count() == 1
