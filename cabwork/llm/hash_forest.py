@@ -21,8 +21,8 @@ def hash_forest(columns: np.ndarray):
     Each tree hashes a vector to 48 signs of random projections and keeps the
     strings in a sorted array. A query finds its longest matching prefix in
     every tree, then all trees shorten the prefix together, by one bit at a
-    time, until enough vectors share it. An extra component makes all vectors
-    equally long, so that the nearest by angle has the largest inner product.
+    time, until enough vectors share it. Only the best of these are returned. An extra component makes all
+    vectors equally long, so that the nearest by angle has the largest inner product.
     """
     random = np.random.default_rng(7)
     size = columns.shape[1]
@@ -36,20 +36,27 @@ def hash_forest(columns: np.ndarray):
     strings = np.take_along_axis(strings, order, 1)
     enough = int(np.ceil(CANDIDATES * size))
 
+    cuts = np.arange(HASH_BITS + 1)
+    flat_planes = planes.reshape(TREES * HASH_BITS, -1)[:, :-1]
+
     def find(query: np.ndarray, k: int) -> np.ndarray:
         wanted = min(size, max(enough, k))
-        own = ((planes @ np.append(query, 0.0)) > 0) @ weights
+        own = ((flat_planes @ query) > 0).reshape(TREES, HASH_BITS) @ weights
+        low = (own[:, None] >> cuts) << cuts
+        ends = np.stack([np.searchsorted(s, (a, a + (1 << cuts))) for s, a in zip(strings, low)])
         met = np.zeros(size, bool)
-        for cut in range(HASH_BITS + 1):
-            low = (own >> cut) << cut
-            ends = [np.searchsorted(s, (a, a + (1 << cut))) for s, a in zip(strings, low)]
-            if sum(b - a for a, b in ends) < wanted:
-                continue
-            for vectors, (a, b) in zip(order, ends):
+        for cut in np.flatnonzero((ends[:, 1] - ends[:, 0]).sum(0) >= wanted):
+            for vectors, (a, b) in zip(order, ends[:, :, cut].tolist()):
                 met[vectors[a:b]] = True
-            if met.sum() >= wanted:
+            if np.count_nonzero(met) >= wanted:
                 break
-        return np.flatnonzero(met)
+        met = np.flatnonzero(met)
+        # A matrix product rounds differently, so vectors within its error of the kth best stay.
+        scores = (query @ columns)[met]
+        error = 4 * len(query) * np.finfo(float).eps * np.sqrt((query ** 2).sum() * longest)
+        if len(met) <= k or not np.isfinite(error):
+            return met
+        return met[scores >= np.partition(scores, len(met) - k)[len(met) - k] - error]
 
     return find
 

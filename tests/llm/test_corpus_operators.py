@@ -151,6 +151,17 @@ def test_vector_search(spark):
     assert np.mean(found) >= 0.9
 
 
+def test_forest_returns_only_the_best_it_meets():
+    random = np.random.default_rng(6)
+    columns = random.standard_normal((16, 3000))
+    find, hits = hash_forest.hash_forest(columns), []
+    for query in random.standard_normal((20, 16)):
+        found = find(query, 10)
+        assert 10 <= len(found) < 20
+        hits.append(len(set(found) & set(np.argsort(-(query @ columns))[:10])) / 10)
+    assert np.mean(hits) >= 0.9
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://b.org/x", "a\r\n\r\nb é"), (2, "http://a.org/ y", "a\r\n\r\nb é"), (3, None, None), (4, "http://a.org", "")]
     pages = spark.createDataFrame(rows, "capture_id long, url string, payload string").withColumn(
