@@ -279,7 +279,8 @@ def candidate_links(docs: DataFrame, classes: DataFrame, words: int, bands: Size
                     F.greatest("block", "other").alias("j"), "shingles"))
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("doc_id")
+        # A row that the table holds twice is no link of its own.
+        group = group.drop_duplicates(["doc_id", "shingles"]).sort_values("doc_id")
         i, j = group["i"].iloc[0], group["j"].iloc[0]
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         ids, left = group["doc_id"].to_numpy(), group["block"].to_numpy() == i

@@ -70,6 +70,13 @@ def test_texts_that_share_a_few_lines_are_no_candidates(spark, monkeypatch):
     assert seen[0] < 60
 
 
+def test_repeated_rows_are_no_links(spark):
+    text = " ".join(f"word{k}" for k in range(100))
+    rows = spark.createDataFrame([(0, text), (0, text), (1, text + " more")], "doc_id long, text string")
+    got = ngram_join.similar_documents(rows, 3, Fraction(9, 10)).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in got) == [(0, 0, 1), (0, 0, 1), (1, 0, 1)]
+
+
 def test_repeats_match_brute_force(docs):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     first = {}
