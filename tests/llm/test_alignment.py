@@ -38,6 +38,47 @@ def test_parts_have_the_tokens_of_the_whole():
     assert [k for p in cut for k in second.encode(p)] == second.encode(text)
 
 
+@needs_vocabularies
+def test_words_have_the_tokens_of_the_whole():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    first = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    first.encode_special_tokens = True
+    second = SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
+    random = np.random.default_rng(5)
+    signs = [*"     ab1Z'.,{}é東\n\r\t\x0b\x1c\x85\xa0\u3000\u0301\u200b", "  ", "'s", "</s>", "<|endoftext|>"]
+    for text in ("".join(random.choice(signs, n)) for n in random.integers(1, 15, 2000)):
+        cut = alignment.parts(text)
+        assert " ".join(cut) == text
+        assert [k for p in cut for k in first.encode(" " + p).ids] == first.encode(" " + text).ids, text
+        assert [k for p in cut for k in second.encode(p)] == second.encode(text), text
+
+
+def test_links_are_counted_without_python_workers(spark):
+    rows = [(1, None, [15, 15, 25]), (2, 7, [15, 3]), (3, 7, []), (4, 7, [15, 3])]
+    counted = alignment.with_link_counts(spark.createDataFrame(rows, "row long, doc_id long, links array<long>"), 10, "row")
+    assert "InArrow" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counted.collect()), key=str) == [(7, 0, 0), (7, 2, 6), (7, 2, 6), (None, 2, 9)]
+
+
+@needs_vocabularies
+def test_remembered_words_change_nothing(spark):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(TEXTS * 2)], "doc_id long, text string").coalesce(1)
+    files = [os.path.join(FOLDER, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    # One text at a time, so that words recur after they were learnt.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        kept, afresh = (alignment.aligned_tokens(docs, *files, ["doc_id"], known_chars=n).orderBy("doc_id").collect()
+                        for n in (alignment.KNOWN_CHARS, 0))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert kept == afresh
+    expected = plain_alignment(TEXTS * 2)
+    assert [(r.n_a, r.n_b, len(r.links)) for r in kept] == [r[:3] for r in expected]
+    assert [hashlib.sha256(r.groups.encode()).hexdigest() if r.groups else "" for r in kept] == [r[-1] for r in expected]
+
+
 def plain_alignment(texts):
     """The same result from loops over tokens."""
     from sentencepiece import SentencePieceProcessor
